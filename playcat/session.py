@@ -33,3 +33,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder, unique to this call."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/playcat-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def utc_session(spark: SparkSession) -> SparkSession:
+    """Read and render timestamps in UTC, as the landed data is stamped."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
