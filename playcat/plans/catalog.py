@@ -72,3 +72,47 @@ def conformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     utc_session(spark)
     rows = conform_messages(read_topic(spark, f"{tables_dir}/topic_messages.parquet"))
     return rows.select("partition", "offset", "timestamp", "SOURCE", "ID", "NAME", "URL")
+
+
+# Reference SQL (DuckDB dialect) over a view ``topic_messages``; used by the tests.
+CONFORMED_MESSAGES_SQL = """
+WITH obj AS (
+  SELECT "partition", "offset", "timestamp", CAST(decode(value) AS VARCHAR) AS j
+  FROM topic_messages
+  WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+),
+fields AS (
+  SELECT "partition", "offset", "timestamp",
+    CASE WHEN json_type(j, '$.album_id') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN') THEN trim(json_extract_string(j, '$.album_id'), ' ') END AS album_id,
+    CASE WHEN json_type(j, '$.name') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN') THEN trim(json_extract_string(j, '$.name'), ' ') END AS name,
+    CASE WHEN json_type(j, '$.url') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN') THEN trim(json_extract_string(j, '$.url'), ' ') END AS url,
+    CASE WHEN json_type(j, '$.artist_id') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN') THEN trim(json_extract_string(j, '$.artist_id'), ' ') END AS artist_id,
+    CASE WHEN json_type(j, '$.artist_name') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN') THEN trim(json_extract_string(j, '$.artist_name'), ' ') END AS artist_name,
+    CASE WHEN json_type(j, '$.external_url') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN') THEN trim(json_extract_string(j, '$.external_url'), ' ') END AS external_url,
+    CASE WHEN json_type(j, '$.song_id') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN') THEN trim(json_extract_string(j, '$.song_id'), ' ') END AS song_id,
+    CASE WHEN json_type(j, '$.song_name') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN') THEN trim(json_extract_string(j, '$.song_name'), ' ') END AS song_name
+  FROM obj
+)
+SELECT "partition", "offset", "timestamp", 'Album' AS SOURCE, album_id AS ID, name AS NAME, url AS URL FROM fields WHERE album_id IS NOT NULL
+UNION ALL
+SELECT "partition", "offset", "timestamp", 'Artist', artist_id, artist_name, external_url FROM fields WHERE artist_id IS NOT NULL
+UNION ALL
+SELECT "partition", "offset", "timestamp", 'Song', song_id, song_name, url FROM fields WHERE song_id IS NOT NULL
+"""
+
+_CATALOG_SQL_TEMPLATE = """
+WITH rows AS ({conformed}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY SOURCE, ID ORDER BY "timestamp" {dir}, "partition" {dir}, "offset" {dir}) AS rk
+  FROM rows
+)
+SELECT SOURCE,
+  CAST(row_number() OVER (PARTITION BY SOURCE ORDER BY NAME ASC NULLS FIRST, ID ASC) AS BIGINT) AS "INDEX",
+  ID, NAME, URL
+FROM ranked WHERE rk = 1
+"""
+
+# Catalog where the earliest message per entity decides name and URL.
+EARLIEST_CATALOG_SQL = _CATALOG_SQL_TEMPLATE.format(conformed=CONFORMED_MESSAGES_SQL, dir="ASC")
+# Catalog where the latest message per entity decides name and URL.
+LATEST_CATALOG_SQL = _CATALOG_SQL_TEMPLATE.format(conformed=CONFORMED_MESSAGES_SQL, dir="DESC")
