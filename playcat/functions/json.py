@@ -23,14 +23,28 @@ def parse_json(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def parse_json_object(text: Column) -> Column:
-    """VARIANT of JSON text whose top level is an object, else null."""
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+def is_single_json_value(text: Column) -> Column:
+    """True when the whole text is exactly one JSON value, with nothing after it.
+
+    The parsers behind ``try_parse_json`` and ``from_json`` stop after the
+    first value and ignore what follows, so ``{"a": 1}}`` would pass them.
+    Wrapping the text as the first element of an array and asking for the
+    array's length makes the parser read past the value: trailing text or
+    a second value then gives null or a wrong length.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((one == 1) & (two == 2), F.lit(False))
 
 
 def is_json_object_text(text: Column) -> Column:
-    """True when valid JSON text has an object at the top (null for null text)."""
-    return text.rlike(_OBJECT_START) & F.try_parse_json(text).isNotNull()
+    """True when the text is one valid JSON value whose top level is an object."""
+    return F.coalesce(text.rlike(_OBJECT_START), F.lit(False)) & is_single_json_value(text)
+
+
+def parse_json_object(text: Column) -> Column:
+    """VARIANT of JSON text whose top level is an object, else null."""
+    return F.when(is_json_object_text(text), F.try_parse_json(text))
 
 
 def field_path(name: str) -> str:

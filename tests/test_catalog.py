@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playcat.operators.numbering import number_within, number_within_window
 from playcat.plans import catalog as cat
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, duck, rows_of
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
@@ -65,6 +65,6 @@ def test_two_pass_numbering_equals_window(spark):
     df = spark.createDataFrame(data, "g string, NAME string, ID string")
     fast = number_within(df, "g", ["NAME", "ID"], partitions=7)
     plain = number_within_window(df, "g", ["NAME", "ID"])
-    assert sorted(fast.collect()) == sorted(plain.collect())
+    assert rows_of(fast.collect()) == rows_of(plain.select(*fast.columns).collect())
     maxes = {r.g: r.m for r in fast.groupBy("g").agg(F.max("INDEX").alias("m")).collect()}
     assert maxes == {"x": 3000, "y": 3000}
