@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,13 +15,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from the SparkContext, or else from the
     ``spark.checkpoint.dir`` setting, which must name storage that every
-    executor shares. Nothing machine-local is invented here.
+    executor shares. Only a local-mode session without the setting gets a
+    fresh folder of its own machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not configured and sc.master.startswith("local"):
+        # A single-machine session: its one JVM is the only reader, so a local folder is shared.
+        configured = tempfile.mkdtemp(prefix="playcat-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, configured)
     if not configured:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder all executors share"
