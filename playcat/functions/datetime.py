@@ -28,7 +28,7 @@ def parse_release_date(text: Column) -> Column:
         .otherwise(text)
     )
     ok = text.rlike(RELEASE_DATE_SHAPE) & ~text.startswith("0000")
-    return F.when(ok, F.try_to_date(padded, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(padded, "yyyy-MM-dd"))
 
 
 def format_utc(ts: Column, pattern: str) -> Column:
