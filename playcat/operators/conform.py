@@ -16,6 +16,8 @@ from playcat.schemas import KINDS, EntityKind
 
 # Position columns kept beside each conformed row, for arrival ordering.
 POSITION_COLUMNS = ["partition", "offset", "timestamp"]
+# SQL type of the per-message array of catalog-shaped rows.
+KIND_ROWS_TYPE = "array<struct<SOURCE:string,ID:string,NAME:string,URL:string>>"
 
 
 def message_object(value: Column) -> Column:
@@ -42,6 +44,19 @@ def _kind_struct(v: Column, kind: EntityKind) -> Column:
     )
 
 
+def message_kinds(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per message: ``keep`` columns and ``kinds``, its catalog-shaped structs with a non-null id.
+
+    Messages with a null value, non-JSON text or a non-object top level get
+    an empty array, so callers can count them as rejected.
+    """
+    keep = POSITION_COLUMNS if keep is None else keep
+    v = message_object(F.col("value"))
+    structs = F.array(*[_kind_struct(v, k) for k in KINDS])
+    kinds = F.coalesce(F.filter(structs, lambda s: s["ID"].isNotNull()), F.array().cast(KIND_ROWS_TYPE))
+    return messages.select(*keep, kinds.alias("kinds"))
+
+
 def conform_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One ``(SOURCE, ID, NAME, URL)`` row per message and carried kind with a non-null id.
 
@@ -50,7 +65,4 @@ def conform_messages(messages: DataFrame, keep: list[str] | None = None) -> Data
     partition, offset and timestamp used for arrival order).
     """
     keep = POSITION_COLUMNS if keep is None else keep
-    parsed = messages.select(*keep, message_object(F.col("value")).alias("_v"))
-    parsed = parsed.where(F.col("_v").isNotNull())
-    rows = parsed.select(*keep, F.inline(F.array(*[_kind_struct(F.col("_v"), k) for k in KINDS])))
-    return rows.where(F.col("ID").isNotNull())
+    return message_kinds(messages, keep).select(*keep, F.inline("kinds"))

@@ -75,7 +75,8 @@ def conformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over a view ``topic_messages``; used by the tests.
-CONFORMED_MESSAGES_SQL = """
+# Message fields after parsing and trimming, one row per topic row (``fields``).
+MESSAGE_FIELDS_SQL = """
 WITH obj AS (
   SELECT "partition", "offset", "timestamp", CAST(decode(value) AS VARCHAR) AS j
   FROM topic_messages
@@ -93,6 +94,11 @@ fields AS (
     CASE WHEN json_type(j, '$.song_name') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN') THEN trim(json_extract_string(j, '$.song_name'), ' ') END AS song_name
   FROM obj
 )
+SELECT * FROM fields
+"""
+
+CONFORMED_MESSAGES_SQL = f"""
+WITH fields AS ({MESSAGE_FIELDS_SQL})
 SELECT "partition", "offset", "timestamp", 'Album' AS SOURCE, album_id AS ID, name AS NAME, url AS URL FROM fields WHERE album_id IS NOT NULL
 UNION ALL
 SELECT "partition", "offset", "timestamp", 'Artist', artist_id, artist_name, external_url FROM fields WHERE artist_id IS NOT NULL
