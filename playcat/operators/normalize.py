@@ -35,7 +35,7 @@ def _open_url(obj: Column) -> Column:
     return F.when(J.is_object(urls), J.as_string(J.member(urls, "open")))
 
 
-def _items(doc: Column) -> Column:
+def items_of(doc: Column) -> Column:
     """Array of ``(item_pos, item, track)`` for every item whose track is an object."""
     items = F.when(J.is_object(doc), J.as_array(J.member(doc, "items")))
     tagged = F.transform(
@@ -116,7 +116,7 @@ def document_entities(documents: DataFrame) -> DataFrame:
     empty arrays, so every document stays visible with zero rows.
     """
     doc = J.parse_json_object(F.col("payload"))
-    items = F.coalesce(_items(doc), F.array())
+    items = F.coalesce(items_of(doc), F.array())
     staged = documents.select("doc_id", "file_path", items.alias("_items"))
     empty = F.array()
     return staged.select(
