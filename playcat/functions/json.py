@@ -61,17 +61,20 @@ def member(v: Column, name: str) -> Column:
 
 
 def kind(value: Column) -> Column:
-    """JSON kind of a VARIANT value, or null when the value is missing."""
-    text = F.to_json(value)
-    head = F.substring(text, 1, 1)
+    """JSON kind of a VARIANT value, or null when the value is missing.
+
+    Read from the value's stored type: integers are kept as BIGINT or as a
+    DECIMAL of scale 0, other numbers as DECIMAL or DOUBLE.
+    """
+    t = F.schema_of_variant(value)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(text == "null", "null")
-        .when(head == "{", "object")
-        .when(head == "[", "array")
-        .when(head == '"', "string")
-        .when(head.isin("t", "f"), "boolean")
-        .when(text.rlike(r"^-?[0-9]+$"), "integer")
+        .when(t == "VOID", "null")
+        .when(t == "STRING", "string")
+        .when(t == "BOOLEAN", "boolean")
+        .when(t.startswith("OBJECT"), "object")
+        .when(t.startswith("ARRAY"), "array")
+        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\([0-9]+,0\)$"), "integer")
         .otherwise("number")
     )
 
