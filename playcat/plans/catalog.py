@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from playcat.operators.conform import conform_messages
 from playcat.operators.dedup import keep_one
 from playcat.operators.numbering import number_within
-from playcat.schemas import CATALOG_COLUMNS
+from playcat.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
 from playcat.session import scratch_path, utc_session
-from playcat.sources.csv import write_csv
+from playcat.sources.csv import read_single_csv, write_csv, write_single_csv
 from playcat.sources.topic import read_topic
 
 # Arrival order of messages: producer time, then partition and offset.
@@ -67,6 +67,22 @@ def catalog_latest_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_catalog(spark, f"{tables_dir}/topic_messages.parquet", out, latest=True)
 
 
+def export_catalog(spark: SparkSession, topic_path: str, output_path: str, *, fmt: str = "parquet") -> DataFrame:
+    """Replace ``output_path`` with the catalog as one CSV file, albums then artists then songs by INDEX.
+
+    Returns the file read back, with each record's position as ``line_no``.
+    """
+    utc_session(spark)
+    catalog = catalog_from_messages(read_topic(spark, topic_path, fmt=fmt))
+    write_single_csv(catalog, output_path, ["SOURCE", "INDEX"])
+    return read_single_csv(spark, output_path, CATALOG_SCHEMA)
+
+
+def export_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog of the stored topic dump in ``tables_dir`` exported as one CSV file and read back."""
+    return export_catalog(spark, f"{tables_dir}/topic_messages.parquet", scratch_path(spark, "export"))
+
+
 def conformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of the stored topic dump as catalog-shaped rows, before dedup."""
     utc_session(spark)
@@ -122,3 +138,8 @@ FROM ranked WHERE rk = 1
 EARLIEST_CATALOG_SQL = _CATALOG_SQL_TEMPLATE.format(conformed=CONFORMED_MESSAGES_SQL, dir="ASC")
 # Catalog where the latest message per entity decides name and URL.
 LATEST_CATALOG_SQL = _CATALOG_SQL_TEMPLATE.format(conformed=CONFORMED_MESSAGES_SQL, dir="DESC")
+# The exported file read back: catalog rows numbered in file order.
+EXPORT_CATALOG_SQL = f"""
+SELECT row_number() OVER (ORDER BY SOURCE, "INDEX") AS line_no, SOURCE, "INDEX", ID, NAME, URL
+FROM ({EARLIEST_CATALOG_SQL}) c
+"""

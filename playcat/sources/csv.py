@@ -7,6 +7,7 @@ string, outer whitespace is kept, and records may span lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 NULL_TOKEN = "\\N"
@@ -54,3 +55,51 @@ def write_csv(rows: DataFrame, path: str, *, single_file: bool = False, order: l
 def read_csv(spark: SparkSession, path: str, schema: StructType, **extra: str) -> DataFrame:
     """Read CSV written in the shared dialect against a fixed ``schema``."""
     return spark.read.schema(schema).options(**READ_OPTIONS).options(**extra).csv(path)
+
+
+# The export dialect: a null is an empty unquoted field, an empty string is ``""``.
+EXPORT_WRITE_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# Reading the export back: an unquoted empty field comes back as null and a quoted
+# one as the empty string; the null token is set to a NUL character, which no
+# field compares equal to unless it is that one character.
+EXPORT_READ_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
+}
+
+
+def write_single_csv(rows: DataFrame, path: str, order: list[str]) -> None:
+    """Replace ``path`` with exactly one CSV part file holding ``rows`` in ``order``.
+
+    The sort is a distributed range sort; only the final write, which must
+    produce one file, runs as one task, reading the sorted partitions in turn.
+    """
+    rows.orderBy(*order).coalesce(1).write.mode("overwrite").options(**EXPORT_WRITE_OPTIONS).csv(path)
+
+
+def read_single_csv(spark: SparkSession, path: str, schema: StructType, position: str = "line_no") -> DataFrame:
+    """Read an export back in file order, numbering records from 1 in ``position``.
+
+    A multi-line CSV file is never split, so the single file is read by one
+    task in order and its row ids are the record positions.
+    """
+    rows = spark.read.schema(schema).options(**EXPORT_READ_OPTIONS).csv(path)
+    if rows.rdd.getNumPartitions() != 1:
+        raise ValueError(f"{path} does not hold exactly one CSV file")
+    return rows.select((F.monotonically_increasing_id() + 1).alias(position), *schema.fieldNames())
