@@ -63,27 +63,28 @@ def registry_fields(registry: DataFrame) -> tuple[dict[str, set[str]], set[str]]
     return types, required
 
 
-def validated(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every message with ``valid`` and the first ``reason`` it breaks the registered schema.
+def validated(messages: DataFrame, registry: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every message's ``keep`` columns with ``valid`` and the first ``reason`` it breaks the schema.
+
+    ``keep`` defaults to the message position: topic, partition and offset.
 
     The value is parsed once; each registered field's JSON kind becomes its
     own column, and the reason is decided from those columns, which keeps
     every step small enough for generated code.
     """
+    keep = keep or ["topic", "partition", "offset"]
     types, required = registry_fields(registry)
     fields = sorted(types)
     text = F.col("value").cast("string")
     parsed = messages.select(
-        "topic",
-        "partition",
-        "offset",
+        *keep,
         F.col("value").isNull().alias("is_null"),
         (F.is_valid_utf8(text) & J.parse_json(text).isNotNull() & J.is_single_json_value(text)).alias("is_json"),
         message_object(F.col("value")).alias("obj"),
         F.json_object_keys(text).alias("keys"),
     )
     kinds = parsed.select(
-        "topic", "partition", "offset", "is_null", "is_json", "obj", "keys",
+        *keep, "is_null", "is_json", "obj", "keys",
         *[J.kind(J.member(F.col("obj"), f)).alias(f"k{i}") for i, f in enumerate(fields)],
     )
     checks = []
@@ -116,7 +117,7 @@ def validated(messages: DataFrame, registry: DataFrame) -> DataFrame:
         .when(bad_type, "bad_type")
         .when(unknown, "unknown_field")
     )
-    return kinds.select("topic", "partition", "offset", reason.isNull().alias("valid"), reason.alias("reason"))
+    return kinds.select(*keep, reason.isNull().alias("valid"), reason.alias("reason"))
 
 
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

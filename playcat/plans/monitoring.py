@@ -29,23 +29,38 @@ def _per_kind(agg_row: DataFrame, rows: list[Column]) -> DataFrame:
     return agg_row.select(F.inline(F.array(*rows)))
 
 
-def run_metrics_of(messages: DataFrame) -> DataFrame:
-    """Per kind and for ``ALL``: rows read, rejected, candidates, duplicates and kept.
+def metric_rows(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per message: its candidate ``(SOURCE, ID)`` rows plus one marker row with a null SOURCE.
 
-    Every message contributes its candidate rows plus one marker row that
-    says whether it gave any; the marker rows of all messages collapse into
-    two groups map-side. One distinct-id aggregate then feeds one global
-    aggregate of conditional sums, so the topic is read once.
+    The marker's ID says whether the message gave any candidate
+    (``accepted``) or none (``rejected``). ``keep`` names envelope columns
+    carried along.
     """
-    routed = message_kinds(messages, keep=[])
+    keep = keep or []
+    routed = message_kinds(messages, keep=keep)
     marker = F.struct(
         F.lit(None).cast("string").alias("SOURCE"),
         F.when(F.size("kinds") == 0, "rejected").otherwise("accepted").alias("ID"),
         F.lit(None).cast("string").alias("NAME"),
         F.lit(None).cast("string").alias("URL"),
     )
-    rows = routed.select(F.inline(F.concat(F.col("kinds"), F.array(marker))))
-    per_id = rows.groupBy("SOURCE", "ID").agg(F.count(F.lit(1)).alias("n"))
+    return routed.select(*keep, F.inline(F.concat(F.col("kinds"), F.array(marker))))
+
+
+def run_metrics_of(messages: DataFrame) -> DataFrame:
+    """Per kind and for ``ALL``: rows read, rejected, candidates, duplicates and kept.
+
+    Every message contributes its candidate rows plus one marker row that
+    says whether it gave any; the marker rows of all messages collapse into
+    two groups map-side. One distinct-id aggregate then feeds one global
+    aggregate of conditional sums, so the topic is read once.
+    """
+    per_id = metric_rows(messages).groupBy("SOURCE", "ID").agg(F.count(F.lit(1)).alias("n"))
+    return metrics_of_counts(per_id)
+
+
+def metrics_of_counts(per_id: DataFrame) -> DataFrame:
+    """Run metrics from row counts ``n`` per ``(SOURCE, ID)`` of ``metric_rows``."""
 
     def n_where(cond: Column) -> Column:
         return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")

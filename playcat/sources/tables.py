@@ -32,10 +32,15 @@ def ensure_table(spark: SparkSession, database: str, table: str, root: str, sche
     return name
 
 
-def refresh_table(rows: DataFrame, database: str, table: str, root: str) -> DataFrame:
-    """Replace the table's rows with ``rows``: write a new snapshot folder, then repoint the table."""
+def refresh_table(
+    rows: DataFrame, database: str, table: str, root: str, schema: StructType = FINAL_TABLE_SCHEMA
+) -> DataFrame:
+    """Replace the table's rows with ``rows``: write a new snapshot folder, then repoint the table.
+
+    ``schema`` is the table's layout when the table does not exist yet.
+    """
     spark = rows.sparkSession
-    name = ensure_table(spark, database, table, root)
+    name = ensure_table(spark, database, table, root, schema)
     target = spark.table(name).schema
     snapshot = f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
     rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in target.fields]).write.mode(
