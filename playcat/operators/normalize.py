@@ -45,9 +45,13 @@ def items_of(doc: Column) -> Column:
     return F.filter(tagged, lambda t: J.is_object(t["track"]))
 
 
-def _first_per_key(arr: Column, key: str) -> Column:
-    """Keep the first element of each run of equal ``key`` in an array sorted on ``(key, position)``."""
-    ordered = F.array_sort(arr)
+def _first_per_key(ordered: Column, key: str) -> Column:
+    """Keep the first element of each run of equal ``key`` in an array sorted on ``(key, position)``.
+
+    ``ordered`` must be a column of an earlier projection, not an expression:
+    the lambda reads the previous element from it once per element, and an
+    expression there would be evaluated again for every element.
+    """
     return F.filter(
         ordered,
         lambda e, j: (j == 0) | ~F.get(ordered, j - 1)[key].eqNullSafe(e[key]),
@@ -67,7 +71,7 @@ def _album_rows(items: Column) -> Column:
             F.when(ok, _open_url(album)).alias("url"),
         )
 
-    return _first_per_key(F.transform(items, one), "album_id")
+    return F.transform(items, one)
 
 
 def _credits(items: Column) -> Column:
@@ -118,13 +122,20 @@ def document_entities(documents: DataFrame) -> DataFrame:
     doc = J.parse_json_object(F.col("payload"))
     items = F.coalesce(items_of(doc), F.array())
     staged = documents.select("doc_id", "file_path", items.alias("_items"))
+    sorted_rows = staged.select(
+        "doc_id",
+        "file_path",
+        F.array_sort(_album_rows(F.col("_items"))).alias("_albums"),
+        F.array_sort(_credits(F.col("_items"))).alias("_artists"),
+        _song_rows(F.col("_items")).alias("_songs"),
+    )
     empty = F.array()
-    return staged.select(
+    return sorted_rows.select(
         "doc_id",
         "file_path",
-        F.coalesce(_album_rows(F.col("_items")), empty).alias("albums"),
-        F.coalesce(_first_per_key(_credits(F.col("_items")), "artist_id"), empty).alias("artists"),
-        F.coalesce(_song_rows(F.col("_items")), empty).alias("songs"),
+        F.coalesce(_first_per_key(F.col("_albums"), "album_id"), empty).alias("albums"),
+        F.coalesce(_first_per_key(F.col("_artists"), "artist_id"), empty).alias("artists"),
+        F.coalesce(F.col("_songs"), empty).alias("songs"),
     )
 
 
