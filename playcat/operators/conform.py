@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playcat.functions import json as J
 from playcat.schemas import KINDS, EntityKind
+from playcat.functions.rows import inline_rows
 
 # Position columns kept beside each conformed row, for arrival ordering.
 POSITION_COLUMNS = ["partition", "offset", "timestamp"]
@@ -35,12 +36,12 @@ def text_field(v: Column, name: str) -> Column:
     return space_trim(J.as_scalar_text(J.member(v, name)))
 
 
-def _kind_struct(v: Column, kind: EntityKind) -> Column:
+def _kind_struct(fields: dict[str, Column], kind: EntityKind) -> Column:
     return F.struct(
         F.lit(kind.label).alias("SOURCE"),
-        text_field(v, kind.id_field).alias("ID"),
-        text_field(v, kind.name_field).alias("NAME"),
-        text_field(v, kind.url_field).alias("URL"),
+        fields[kind.id_field].alias("ID"),
+        fields[kind.name_field].alias("NAME"),
+        fields[kind.url_field].alias("URL"),
     )
 
 
@@ -48,13 +49,19 @@ def message_kinds(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     """Per message: ``keep`` columns and ``kinds``, its catalog-shaped structs with a non-null id.
 
     Messages with a null value, non-JSON text or a non-object top level get
-    an empty array, so callers can count them as rejected.
+    an empty array, so callers can count them as rejected. The value is
+    parsed once and each field read once into its own column before the
+    structs are built: expressions under ``filter`` are evaluated without
+    sharing, so anything left inside them would be computed per reference.
     """
     keep = POSITION_COLUMNS if keep is None else keep
-    v = message_object(F.col("value"))
-    structs = F.array(*[_kind_struct(v, k) for k in KINDS])
+    names = sorted({f for k in KINDS for f in (k.id_field, k.name_field, k.url_field)})
+    parsed = messages.select(*keep, message_object(F.col("value")).alias("_v"))
+    read = parsed.select(*keep, *[text_field(F.col("_v"), n).alias(f"_f{i}") for i, n in enumerate(names)])
+    fields = {n: F.col(f"_f{i}") for i, n in enumerate(names)}
+    structs = F.array(*[_kind_struct(fields, k) for k in KINDS])
     kinds = F.coalesce(F.filter(structs, lambda s: s["ID"].isNotNull()), F.array().cast(KIND_ROWS_TYPE))
-    return messages.select(*keep, kinds.alias("kinds"))
+    return read.select(*keep, kinds.alias("kinds"))
 
 
 def conform_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -65,4 +72,4 @@ def conform_messages(messages: DataFrame, keep: list[str] | None = None) -> Data
     partition, offset and timestamp used for arrival order).
     """
     keep = POSITION_COLUMNS if keep is None else keep
-    return message_kinds(messages, keep).select(*keep, F.inline("kinds"))
+    return inline_rows(message_kinds(messages, keep), keep, F.col("kinds"), "SOURCE")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playcat.functions import json as J
 from playcat.functions.datetime import parse_instant, parse_release_date
+from playcat.functions.rows import inline_rows
 
 DOCUMENT_SUFFIX = ".json"
 
@@ -145,15 +146,15 @@ def select_documents(landed: DataFrame) -> DataFrame:
 
 
 def albums_of(entities: DataFrame) -> DataFrame:
-    return entities.select("doc_id", F.inline("albums")).select(*ALBUM_COLUMNS)
+    return inline_rows(entities, ["doc_id"], F.col("albums"), "row_label").select(*ALBUM_COLUMNS)
 
 
 def artists_of(entities: DataFrame) -> DataFrame:
-    return entities.select("doc_id", F.inline("artists")).select(*ARTIST_COLUMNS)
+    return inline_rows(entities, ["doc_id"], F.col("artists"), "row_label").select(*ARTIST_COLUMNS)
 
 
 def songs_of(entities: DataFrame) -> DataFrame:
-    return entities.select("doc_id", F.inline("songs")).select(*SONG_COLUMNS)
+    return inline_rows(entities, ["doc_id"], F.col("songs"), "row_label").select(*SONG_COLUMNS)
 
 
 def document_counts(entities: DataFrame) -> DataFrame:

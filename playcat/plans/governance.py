@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playcat.functions import json as J
 from playcat.functions.datetime import parse_instant
 from playcat.operators.conform import message_object
-from playcat.session import utc_session
+from playcat.session import spread, utc_session
 from playcat.sources.topic import read_topic
 
 # Largest registry the validation turns into expressions; a registry is a
@@ -131,7 +131,7 @@ def field_profile(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """Per top-level message key: its JSON kinds, how many messages hold it, and whether it is registered."""
     obj = message_object(F.col("value"))
     entries = F.try_variant_get(obj, "$", "map<string,variant>")
-    per_key = messages.select(F.explode(entries).alias("field", "v")).select(
+    per_key = messages.select(F.explode_outer(entries).alias("field", "v")).where(F.col("field").isNotNull()).select(
         "field", kind_bit(J.kind(F.col("v"))).alias("bit")
     )
     profile = per_key.groupBy("field").agg(F.count(F.lit(1)).alias("messages"), F.bit_or("bit").alias("mask"))
@@ -217,7 +217,7 @@ def payload_structure(docs: DataFrame) -> DataFrame:
 
 def infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structure of every landed payload in ``tables_dir`` that parses as JSON."""
-    return payload_structure(spark.read.parquet(f"{tables_dir}/playlist_docs.parquet"))
+    return payload_structure(spread(spark.read.parquet(f"{tables_dir}/playlist_docs.parquet")))
 
 
 # Reference SQL (DuckDB dialect) over views ``topic_messages``, ``schema_fields``

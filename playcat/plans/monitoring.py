@@ -19,6 +19,7 @@ from playcat.plans.catalog import MESSAGE_FIELDS_SQL as _FIELDS
 from playcat.schemas import KINDS
 from playcat.session import utc_session
 from playcat.sources.topic import read_topic
+from playcat.functions.rows import inline_rows
 
 ALL = "ALL"
 METRIC_COLUMNS = ["SOURCE", "read", "rejected", "candidates", "duplicates", "kept"]
@@ -44,7 +45,7 @@ def metric_rows(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
         F.lit(None).cast("string").alias("NAME"),
         F.lit(None).cast("string").alias("URL"),
     )
-    return routed.select(*keep, F.inline(F.concat(F.col("kinds"), F.array(marker))))
+    return inline_rows(routed, keep, F.concat(F.col("kinds"), F.array(marker)), "ID")
 
 
 def run_metrics_of(messages: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from playcat.operators.numbering import number_within
 from playcat.plans.normalize import normalized_entities, read_landed
 from playcat.session import scratch_path, utc_session
 from playcat.sources.topic import ENVELOPE_COLUMNS, read_topic
+from playcat.functions.rows import inline_rows
 
 ENTITY_TOPIC = "playlist-entities"
 TOPIC_PARTITIONS = 12
@@ -83,7 +84,7 @@ def entity_messages(documents: DataFrame) -> DataFrame:
         F.transform("artists", _artist_message),
         F.transform("songs", _song_message),
     )
-    return entities.select("doc_id", F.col("_key").alias("key"), F.inline(messages)).select(*MESSAGE_COLUMNS, "key")
+    return inline_rows(entities.withColumnRenamed("_key", "key"), ["doc_id", "key"], messages, "entity").select(*MESSAGE_COLUMNS, "key")
 
 
 def _headers(doc_id: Column, entity: Column, row_label: Column) -> Column:

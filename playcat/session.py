@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,3 +45,17 @@ def utc_session(spark: SparkSession) -> SparkSession:
     """Read and render timestamps in UTC, as the landed data is stamped."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the session has cores.
+
+    A few large rows (whole documents, one file with one row group) make a
+    scan of one or two tasks, leaving the per-row JSON work on one core.
+    Such an input is small, so a round-robin shuffle of it is cheap; a large
+    input already has at least as many splits as cores and is returned as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

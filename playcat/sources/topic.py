@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playcat.session import spread
+
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
@@ -39,7 +41,7 @@ def read_topic(
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load().select(*ENVELOPE_COLUMNS)
-    return spark.read.format(fmt).options(**(options or {})).load(path).select(*ENVELOPE_COLUMNS)
+    return spread(spark.read.format(fmt).options(**(options or {})).load(path).select(*ENVELOPE_COLUMNS))
 
 
 def read_topic_stream(
