@@ -122,7 +122,7 @@ UNION ALL
 SELECT "partition", "offset", "timestamp", 'Song', song_id, song_name, url FROM fields WHERE song_id IS NOT NULL
 """
 
-_CATALOG_SQL_TEMPLATE = """
+CATALOG_SQL_TEMPLATE = """
 WITH rows AS ({conformed}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY SOURCE, ID ORDER BY "timestamp" {dir}, "partition" {dir}, "offset" {dir}) AS rk
@@ -135,9 +135,9 @@ FROM ranked WHERE rk = 1
 """
 
 # Catalog where the earliest message per entity decides name and URL.
-EARLIEST_CATALOG_SQL = _CATALOG_SQL_TEMPLATE.format(conformed=CONFORMED_MESSAGES_SQL, dir="ASC")
+EARLIEST_CATALOG_SQL = CATALOG_SQL_TEMPLATE.format(conformed=CONFORMED_MESSAGES_SQL, dir="ASC")
 # Catalog where the latest message per entity decides name and URL.
-LATEST_CATALOG_SQL = _CATALOG_SQL_TEMPLATE.format(conformed=CONFORMED_MESSAGES_SQL, dir="DESC")
+LATEST_CATALOG_SQL = CATALOG_SQL_TEMPLATE.format(conformed=CONFORMED_MESSAGES_SQL, dir="DESC")
 # The exported file read back: catalog rows numbered in file order.
 EXPORT_CATALOG_SQL = f"""
 SELECT row_number() OVER (ORDER BY SOURCE, "INDEX") AS line_no, SOURCE, "INDEX", ID, NAME, URL
