@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcat.llm.words import Words, lowest, mix, runs, words_of
+from playcat.session import checkpoint_dir
 
 
 def _within_rows(words: Words, length: int) -> np.ndarray:
@@ -186,16 +187,16 @@ def remove_repeated_passages(
     )
     none = F.array().cast("array<bigint>")
     found = "id bigint, hash bigint, again boolean"
+    checkpoint_dir(docs.sparkSession)
 
-    def with_lists(lists: DataFrame | None, *names: str) -> DataFrame:
-        joined = base if lists is None else base.join(lists, "id", "left")
-        return joined.select(
-            *base.columns, *(F.coalesce(F.col(n), none).alias(n) if lists is not None else none.alias(n) for n in names)
-        )
+    def with_alone(lists: DataFrame | None) -> DataFrame:
+        if lists is None:
+            return base.withColumn("alone", none)
+        return base.join(lists, "id", "left").withColumn("alone", F.coalesce("alone", none))
 
     lists, done = None, []
     for length in _levels(first_length, window):
-        source = with_lists(lists, "alone").where("id is not null").select("id", "text", "alone")
+        source = with_alone(lists).where("id is not null").select("id", "text", "alone")
         counted = (
             source.mapInArrow(_emit(window, list(done), length), found)
             .groupBy("hash")
@@ -204,10 +205,11 @@ def remove_repeated_passages(
         single = counted.where("id = last and not again").select("id", "hash")
         if lists is not None:
             single = single.union(lists.select("id", F.explode("alone")))
-        lists = single.groupBy("id").agg(F.collect_list("hash").alias("alone"))
+        # Two later steps read the lists; without a checkpoint each would count all runs again.
+        lists = single.groupBy("id").agg(F.collect_list("hash").alias("alone")).checkpoint()
         done.append(length)
 
-    source = with_lists(lists, "alone").where("id is not null").select("id", "text", "alone")
+    source = with_alone(lists).where("id is not null").select("id", "text", "alone")
     first_here = (
         source.mapInArrow(_emit(window, done, window), found)
         .groupBy("hash")
@@ -215,11 +217,9 @@ def remove_repeated_passages(
         .groupBy("id")
         .agg(F.collect_list("hash").alias("first_here"))
     )
-    both = first_here if lists is None else lists.join(first_here, "id", "full")
-    if lists is None:
-        both = both.withColumn("alone", none)
+    marked = with_alone(lists).join(first_here, "id", "left").withColumn("first_here", F.coalesce("first_here", none))
     schema = "id bigint, text string, rest " + base.schema["rest"].dataType.simpleString() + ", n_words bigint, n_removed bigint"
-    cut = with_lists(both, "alone", "first_here").mapInArrow(_cut(window, done, keep_space), schema)
+    cut = marked.mapInArrow(_cut(window, done, keep_space), schema)
     new = {id_col: F.col("id").cast(docs.schema[id_col].dataType), text_col: F.col("text")}
     new |= {c: F.col(f"rest.c{i}") for i, c in enumerate(others) if c not in ("n_words", "n_removed")}
     return cut.select(*(new[c].alias(c) for c in docs.columns if c in new), "n_words", "n_removed")
