@@ -84,10 +84,12 @@ def _emit(window: int, levels: list[int], length: int) -> Callable:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            known = batch.column("id").is_valid().to_numpy(zero_copy_only=False)
+            ids = batch.column("id").fill_null(0).to_numpy()
             for words in words_of(batch.column("text")):
                 alone = np.sort(_lists(batch.column("alone"), words.first_row, words.rows)[0])
                 at = _candidates(words, window, levels, alone)
+                at = at[known[words.first_row + words.row_of_word()[at]]]
                 hashed = runs(words.hash, length)
                 if length < window:
                     at = _chosen(hashed, at, window - length + 1)
@@ -196,9 +198,9 @@ def remove_repeated_passages(
 
     lists, done = None, []
     for length in _levels(first_length, window):
-        source = with_alone(lists).where("id is not null").select("id", "text", "alone")
         counted = (
-            source.mapInArrow(_emit(window, list(done), length), found)
+            with_alone(lists)
+            .mapInArrow(_emit(window, list(done), length), found)
             .groupBy("hash")
             .agg(F.min("id").alias("id"), F.max("id").alias("last"), F.max("again").alias("again"))
         )
@@ -209,9 +211,10 @@ def remove_repeated_passages(
         lists = single.groupBy("id").agg(F.collect_list("hash").alias("alone")).checkpoint()
         done.append(length)
 
-    source = with_alone(lists).where("id is not null").select("id", "text", "alone")
+    # Both readers take the same columns, so that Spark moves the texts once.
     first_here = (
-        source.mapInArrow(_emit(window, done, window), found)
+        with_alone(lists)
+        .mapInArrow(_emit(window, done, window), found)
         .groupBy("hash")
         .agg(F.min("id").alias("id"))
         .groupBy("id")
