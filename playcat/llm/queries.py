@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcat.llm import language, ngram_join, packing, substrings, tokens
-from playcat.session import checkpoint_dir
+from playcat.llm import embeddings, language, ngram_join, packing, records, substrings, tokens
+from playcat.session import checkpoint_dir, scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,27 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     checkpoint_dir(spark)
     return packing.pack(known.checkpoint(), ["doc_id", "piece"], capacity=4096)
+
+
+def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids as binary records and return what the files hold, document by document."""
+    folder = scratch_path(spark, "token-records")
+    records.write_records(_table(spark, tables_dir, "documents"), folder, tokenizer_file(), end_id=1)
+    return records.read_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    encoded = tokens.encode_texts(_table(spark, tables_dir, "documents"), tokenizer_file())
+    decoded = tokens.decode_ids(encoded, tokenizer_file(), text_col="decoded")
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return embeddings.near_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.9)

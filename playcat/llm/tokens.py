@@ -1,9 +1,11 @@
-"""Token ids of whole texts, for tokenizers that treat every word by itself.
+"""Token ids of whole texts and back, for tokenizers that treat every word by itself.
 
 The tokenizers library takes some ten microseconds for each word it is given,
-and a large corpus repeats most of its words. So a Spark worker process keeps
-the ids of the words it has met, and asks the library for new ones only. Texts
-are then put together from these ids by array operations.
+and a large corpus repeats most of its words. So texts are split into words, a
+table of distinct words takes each to the library once, and the ids come back to
+the words' positions by array operations. Every Spark worker process keeps such
+a table from task to task. Decoding joins ids with the table of the tokenizer's
+pieces, whose size the vocabulary fixes.
 """
 
 from __future__ import annotations
@@ -130,3 +132,49 @@ def token_pieces(
     schema = f"id {kind}, piece int, start bigint, length bigint, ids binary"
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(encode, schema)
     return found.withColumnRenamed("id", id_col)
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Token ids of every whole text: ``id_col`` and ``ids`` (array of int), a row for each row of ``docs``.
+
+    A null or empty text has no ids; null and repeated ids of rows are kept.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = encoder(tokenizer_file)
+        for batch in batches:
+            for words in words_of(batch.column("text")):
+                ids, edge = known.encode(words)
+                found = pa.ListArray.from_arrays(pa.array(edge.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                yield pa.record_batch({"id": batch.column("id").slice(words.first_row, words.rows), "ids": found})
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(encode, f"id {kind}, ids array<int>")
+    return found.withColumnRenamed("id", id_col)
+
+
+def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """Add ``text_col``: the pieces of the ids, special ones too, joined by a space as the library does without a decoder.
+
+    Ids outside the vocabulary are left out. Null ids give a null text. A column
+    named ``text_col`` is replaced; all others are kept.
+    """
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = encoder(tokenizer_file).tokenizer
+        if tokenizer.decoder is not None:
+            raise ValueError(f"{tokenizer_file} joins pieces by a decoder of its own")
+        pieces = {i: piece for piece, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+        known = np.array([i in pieces for i in range(max(pieces) + 1)])
+        for ids in batches:
+            flat = ids.flatten().to_numpy()
+            if len(flat) and not (flat.max() < len(known) and flat.min() >= 0 and known[flat].all()):
+                rows = [None if x is None else [pieces[i] for i in x if i in pieces] for x in ids.to_pylist()]
+            else:
+                every = list(map(pieces.__getitem__, flat.tolist()))
+                length = np.append(0, np.cumsum(pa.compute.list_value_length(ids).fill_null(0).to_numpy()))
+                rows = [every[a:b] for a, b in zip(length[:-1].tolist(), length[1:].tolist(), strict=True)]
+                rows = [x if ok else None for x, ok in zip(rows, ids.is_valid().to_pylist(), strict=True)]
+            yield pa.array([None if x is None else " ".join(x) for x in rows], pa.string())
+
+    return encoded.withColumn(text_col, F.arrow_udf(decode, "string")(F.col(ids_col)))

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from playcat.llm.packing import pack, plan_sequences
-from playcat.llm.tokens import token_pieces
+from playcat.llm.records import frame, read_chosen, read_records, unframe, write_records
+from playcat.llm.tokens import decode_ids, encode_texts, token_pieces
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +76,46 @@ def test_no_more_sequences_than_plain_best_fit(low, high):
     plan = plan_sequences(counts, 4096)
     assert not any(plan.left.values())
     assert plan.sequences <= decreasing_best_fit(lengths, 4096) * 1.005 + 1
+
+
+def test_encoding_and_decoding_as_the_library_does(spark, invented_docs, tokenizer_file):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    rows = [*invented_docs, *((1000 + i, text) for i, text in enumerate(ODD_TEXTS)), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = decode_ids(encode_texts(docs, tokenizer_file), tokenizer_file).collect()
+    ids = {i: tokenizer.encode(text or "", add_special_tokens=False).ids for i, text in rows}
+    assert {r.doc_id: r.ids for r in found} == ids
+    assert {r.doc_id: r.text for r in found} == {i: tokenizer.decode(x, skip_special_tokens=False) for i, x in ids.items()}
+    odd = spark.createDataFrame([(None,), ([320, 99_999_999],)], "ids array<int>")
+    assert {r.text for r in decode_ids(odd, tokenizer_file).collect()} == {None, tokenizer.id_to_token(320)}
+
+
+def test_records_come_back_in_order(spark, invented_docs, tokenizer_file, tmp_path):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    docs = spark.createDataFrame([*invented_docs, (3, "again")], "doc_id int, text string").repartition(3)
+    write_records(docs, str(tmp_path), tokenizer_file, end_id=1)
+    start = 0
+    found = read_records(spark, str(tmp_path)).orderBy("start").collect()
+    expected = sorted([*invented_docs, (3, "again")], key=lambda r: (r[0], r[1] or ""))
+    assert len(found) == len(expected)
+    for r, (doc_id, text) in zip(found, expected, strict=True):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        assert (r.doc_id, r.start, r.n_tokens, np.frombuffer(r.ids, "<u4").tolist()) == (doc_id, start, len(ids), ids)
+        start += len(ids)
+    index = spark.read.parquet(f"{tmp_path}/index")
+    some = read_chosen(spark, str(tmp_path), index.where("doc_id in (2, 9)")).collect()
+    assert sorted((r.doc_id, bytes(r.ids)) for r in some) == [(r.doc_id, bytes(r.ids)) for r in found if r.doc_id in (2, 9)]
+    write_records(docs.limit(0), f"{tmp_path}/empty", tokenizer_file, end_id=1)
+    assert read_records(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_damage_is_noticed():
+    data = frame(7, np.arange(5), 2)
+    assert unframe(data + b"\n", 0)[0] == 7
+    for at in range(len(data)):
+        with pytest.raises(ValueError):
+            unframe(data[:at] + bytes([data[at] ^ 1]) + data[at + 1 :], 0)
