@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _by_size(vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    sizes = pa.compute.list_value_length(vectors).to_numpy()
+    sizes = pc.list_value_length(vectors).to_numpy()
     found = {}
     for size in np.unique(sizes).tolist():
         rows = np.flatnonzero(sizes == size)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcat.llm import embeddings, language, ngram_join, packing, records, substrings, tokens
+from playcat.llm import embeddings, language, ngram_join, packing, records, substrings, suffixes, tokens
 from playcat.session import checkpoint_dir, scratch_path
 
 
@@ -71,3 +71,9 @@ def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return embeddings.near_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def shared_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the 50-byte strings that a document with a smaller id holds: counts and a digest."""
+    kept = suffixes.remove_shared_strings(_table(spark, tables_dir, "documents"), length=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

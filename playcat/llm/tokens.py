@@ -15,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcat.llm.words import Words, words_of
 
 #: Words whose ids a worker keeps, some 30 bytes each; beyond that it starts again with none.
-KEPT_WORDS = 3_000_000
+KEPT_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -44,15 +45,15 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, dtype=np.uint64)  # sorted
-        self.first = self.length = np.zeros(0, dtype=np.int64)  # of each word's ids in ids
+        self.first = self.length = np.zeros(0, dtype=np.int32)  # of each word's ids in ids
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, words: Words, hashes: np.ndarray, at: np.ndarray) -> None:
         data = words.data.tobytes()
         texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)]
         found = self._ids(texts)
-        length = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        first = len(self.ids) + np.cumsum(length) - length
+        length = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
+        first = (len(self.ids) + np.cumsum(length) - length).astype(np.int32)
         self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(length.sum())))
         hashes, first, length = (np.append(a, b) for a, b in ((self.hashes, hashes), (self.first, first), (self.length, length)))
         order = np.argsort(hashes, kind="stable")
@@ -172,7 +173,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", te
                 rows = [None if x is None else [pieces[i] for i in x if i in pieces] for x in ids.to_pylist()]
             else:
                 every = list(map(pieces.__getitem__, flat.tolist()))
-                length = np.append(0, np.cumsum(pa.compute.list_value_length(ids).fill_null(0).to_numpy()))
+                length = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()))
                 rows = [every[a:b] for a, b in zip(length[:-1].tolist(), length[1:].tolist(), strict=True)]
                 rows = [x if ok else None for x, ok in zip(rows, ids.is_valid().to_pylist(), strict=True)]
             yield pa.array([None if x is None else " ".join(x) for x in rows], pa.string())

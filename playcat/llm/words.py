@@ -90,6 +90,21 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, lis
         yield first, found
 
 
+def _totals(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running hash before each byte, and what makes a difference of two the same wherever it lies."""
+    up, down = _Powers.to(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=total[1:])
+    return total, down
+
+
+def prefix_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from each place on; shorter than the data by length - 1."""
+    total, down = _totals(data)
+    n = max(0, len(data) - length + 1)
+    return mix((total[length : length + n] - total[:n]) * down[:n])
+
+
 def words_of(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     """The words of every text, slice by slice; ``lower`` turns A-Z into a-z first."""
     for first, found in slices(texts):
@@ -101,9 +116,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         inside = ~_IS_SPACE[data]
         edge = np.flatnonzero(np.diff(inside, prepend=False))  # the last byte is a space, so edges come in pairs
         start, end = edge[::2], edge[1::2]
-        up, down = _Powers.to(len(data) + 1)
-        total = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=total[1:])
+        total, down = _totals(data)
         hashed = mix((total[end] - total[start]) * down[start])
         yield Words(first, data, row_start, start, end, np.searchsorted(start, row_start), hashed)
 
