@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcat.llm import embeddings, language, ngram_join, packing, records, substrings, suffixes, tokens
+from playcat.llm import embeddings, language, ngram_join, packing, records, search, substrings, suffixes, tokens, urls
 from playcat.session import checkpoint_dir, scratch_path
 
 
@@ -77,3 +77,18 @@ def shared_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 50-byte strings that a document with a smaller id holds: counts and a digest."""
     kept = suffixes.remove_shared_strings(_table(spark, tables_dir, "documents"), length=50)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's url by four rules, and by links between hosts where none fits."""
+    rules = spark.sql(
+        """SELECT * FROM VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
+        ('org', '/fr/', 'allow') AS rules (host, path, verdict)"""
+    )
+    return urls.judge_urls(_table(spark, tables_dir, "pages"), rules)
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for the whole text of every document whose id is divisible by 100."""
+    docs = _table(spark, tables_dir, "documents")
+    return search.search(docs, docs.where("doc_id % 100 = 0"), k=10)
