@@ -46,12 +46,13 @@ class Shard:
         self.ids = ids
         weight = count * (K1 + 1) / (count + K1 * (1 - B + B * length[row] / mean))
         self.doc_edge = np.searchsorted(row, np.arange(len(ids) + 1))  # postings by document
-        self.terms, self.doc_term = np.unique(term, return_inverse=True)
+        self.terms, of = np.unique(term, return_inverse=True)
+        self.doc_term = of.astype(np.int32)
         self.doc_weight = weight
         order = np.argsort(self.doc_term, kind="stable")
-        self.row, self.weight = row[order], weight[order]
+        self.row, self.weight = row[order].astype(np.int32), weight[order]
         self.edge = np.searchsorted(self.doc_term[order], np.arange(len(self.terms) + 1))
-        block = self.doc_term[order] * (len(ids) // BLOCK + 1) + self.row // BLOCK
+        block = self.doc_term[order].astype(np.int64) * (len(ids) // BLOCK + 1) + self.row // BLOCK
         first = np.flatnonzero(np.diff(block, prepend=-1))
         self.block, self.block_max = self.row[first] // BLOCK, np.maximum.reduceat(self.weight, first) if len(first) else self.weight
         self.block_edge = np.searchsorted(first, self.edge)

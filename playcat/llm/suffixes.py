@@ -67,7 +67,7 @@ def _shared_stretches(length: int) -> Callable:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy()
+            ids = batch.column("id").fill_null(0).to_numpy()  # a null id shares no sample
             for begin, found in slices(batch.column("text")):
                 shared = np.unique(pc.list_flatten(batch.column("shared").slice(begin, len(found))).to_numpy())
                 data, row, first, last, value = _stretches(found, length)
@@ -178,7 +178,10 @@ def remove_shared_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     samples = base.where("id is not null").mapInArrow(_samples(length), "sample bigint, id bigint")
     ends = {"low": F.expr("min(id) over (partition by sample)"), "high": F.expr("max(id) over (partition by sample)")}
     shared = samples.withColumns(ends).where("low < high").groupBy("id").agg(F.collect_list("sample").alias("shared")).checkpoint()
-    stretches = base.join(shared, "id").mapInArrow(_shared_stretches(length), "sample bigint, id bigint, start bigint, stretch binary")
+    none = F.array().cast("array<bigint>")
+    # Both joins take the whole table, so that Spark moves the texts once.
+    held = base.join(shared, "id", "left").withColumn("shared", F.coalesce("shared", none))
+    stretches = held.mapInArrow(_shared_stretches(length), "sample bigint, id bigint, start bigint, stretch binary")
     spans = (
         stretches.repartition("sample")
         .sortWithinPartitions("sample", "id")
@@ -186,7 +189,6 @@ def remove_shared_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .groupBy("id")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     )
-    none = F.array().cast("array<bigint>")
     marked = base.join(spans, "id", "left").withColumns({c: F.coalesce(c, none) for c in ("starts", "ends")})
     found = marked.mapInArrow(_without, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return found.withColumn("id", F.col("id").cast(docs.schema[id_col].dataType)).withColumnRenamed("id", id_col)

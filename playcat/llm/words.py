@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
 feed and carriage return. Texts come as Arrow columns inside Spark tasks and
-are worked on in slices of a few megabytes, so a task's memory follows the
+are worked on in slices of a megabyte, so a task's memory follows the
 slice (or its longest text), not its partition.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
