@@ -67,11 +67,12 @@ def _shared_stretches(length: int) -> Callable:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").fill_null(0).to_numpy()  # a null id shares no sample
+            known = batch.column("id").is_valid().to_numpy(zero_copy_only=False)
+            ids = batch.column("id").fill_null(0).to_numpy()
             for begin, found in slices(batch.column("text")):
                 shared = np.unique(pc.list_flatten(batch.column("shared").slice(begin, len(found))).to_numpy())
                 data, row, first, last, value = _stretches(found, length)
-                keep = np.isin(value.view(np.int64), shared)
+                keep = np.isin(value.view(np.int64), shared) & known[begin + row]
                 row, first, last, value = row[keep], first[keep], last[keep], value[keep]
                 size = last - first + length
                 edge = np.append(0, np.cumsum(size))

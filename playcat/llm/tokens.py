@@ -23,6 +23,8 @@ from playcat.llm.words import Words, words_of
 
 #: Words whose ids a worker keeps, some 30 bytes each; beyond that it starts again with none.
 KEPT_WORDS = 1_000_000
+#: Texts decoded at a time, to bound the list of their pieces.
+DECODED_ROWS = 200
 
 
 class WordEncoder:
@@ -167,15 +169,18 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", te
             raise ValueError(f"{tokenizer_file} joins pieces by a decoder of its own")
         pieces = {i: piece for piece, i in tokenizer.get_vocab(with_added_tokens=True).items()}
         known = np.array([i in pieces for i in range(max(pieces) + 1)])
-        for ids in batches:
-            flat = ids.flatten().to_numpy()
-            if len(flat) and not (flat.max() < len(known) and flat.min() >= 0 and known[flat].all()):
-                rows = [None if x is None else [pieces[i] for i in x if i in pieces] for x in ids.to_pylist()]
-            else:
+        for batch in batches:
+            found: list[str | None] = []
+            for begin in range(0, len(batch), DECODED_ROWS):
+                ids = batch.slice(begin, DECODED_ROWS)
+                flat = ids.flatten().to_numpy()
+                if len(flat) and not (flat.max() < len(known) and flat.min() >= 0 and known[flat].all()):
+                    found += [None if x is None else " ".join(pieces[i] for i in x if i in pieces) for x in ids.to_pylist()]
+                    continue
                 every = list(map(pieces.__getitem__, flat.tolist()))
-                length = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()))
-                rows = [every[a:b] for a, b in zip(length[:-1].tolist(), length[1:].tolist(), strict=True)]
-                rows = [x if ok else None for x, ok in zip(rows, ids.is_valid().to_pylist(), strict=True)]
-            yield pa.array([None if x is None else " ".join(x) for x in rows], pa.string())
+                edge = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())).tolist()
+                rows = zip(edge[:-1], edge[1:], ids.is_valid().to_pylist(), strict=True)
+                found += [" ".join(every[a:b]) if valid else None for a, b, valid in rows]
+            yield pa.array(found, pa.string())
 
     return encoded.withColumn(text_col, F.arrow_udf(decode, "string")(F.col(ids_col)))
