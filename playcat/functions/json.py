@@ -63,10 +63,12 @@ def member(v: Column, name: str) -> Column:
 def kind(value: Column) -> Column:
     """JSON kind of a VARIANT value, or null when the value is missing.
 
-    Read from the value's stored type: integers are kept as BIGINT or as a
-    DECIMAL of scale 0, other numbers as DECIMAL or DOUBLE.
+    Read from the value's stored type: integers are kept as BIGINT or, beyond
+    its range, as a DECIMAL of scale 0; other numbers, 12.0 included, as DECIMAL
+    or DOUBLE.
     """
     t = F.schema_of_variant(value)
+    beyond_bigint = t.rlike(r"^DECIMAL\([0-9]+,0\)$") & F.try_variant_get(value, "$", "bigint").isNull()
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(t == "VOID", "null")
@@ -74,7 +76,7 @@ def kind(value: Column) -> Column:
         .when(t == "BOOLEAN", "boolean")
         .when(t.startswith("OBJECT"), "object")
         .when(t.startswith("ARRAY"), "array")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\([0-9]+,0\)$"), "integer")
+        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | beyond_bigint, "integer")
         .otherwise("number")
     )
 

@@ -23,7 +23,8 @@ KIND_ROWS_TYPE = "array<struct<SOURCE:string,ID:string,NAME:string,URL:string>>"
 
 def message_object(value: Column) -> Column:
     """VARIANT of a message value whose JSON top level is an object, else null."""
-    return J.parse_json_object(value.cast("string"))
+    text = value.cast("string")
+    return J.parse_json_object(F.when(F.is_valid_utf8(text), text))
 
 
 def space_trim(c: Column) -> Column:

@@ -18,21 +18,6 @@ from pyspark.sql import functions as F
 
 from playcat.session import checkpoint_dir
 
-# Rows per range partition aimed at; the count of partitions follows the data.
-ROWS_PER_PARTITION = 2_000_000
-# Upper bound on range partitions, and so on the broadcast offset table (times groups).
-MAX_PARTITIONS = 20_000
-
-
-def range_partition_count(rows: DataFrame, estimate: int | None = None) -> int:
-    """Partitions for the range layout: the shuffle setting, raised for large inputs."""
-    spark = rows.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    if estimate is None:
-        return max(1, min(base, MAX_PARTITIONS))
-    return max(1, min(MAX_PARTITIONS, max(base, -(-estimate // ROWS_PER_PARTITION))))
-
-
 def number_within(
     rows: DataFrame,
     group: str,
@@ -46,7 +31,7 @@ def number_within(
     the id) so that the numbering is deterministic.
     """
     checkpoint_dir(rows.sparkSession)
-    n = partitions or range_partition_count(rows)
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
     laid_out = rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
 

@@ -17,7 +17,7 @@ from playcat.plans.catalog import ARRIVAL_ORDER
 from playcat.plans.catalog import CONFORMED_MESSAGES_SQL as _CONFORMED
 from playcat.plans.catalog import MESSAGE_FIELDS_SQL as _FIELDS
 from playcat.schemas import KINDS
-from playcat.session import utc_session
+from playcat.session import scratch_path, utc_session
 from playcat.sources.topic import read_topic
 from playcat.functions.rows import inline_rows
 
@@ -102,9 +102,12 @@ def append_run_metrics(metrics: DataFrame, table_path: str, run_id: str) -> None
 
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog run metrics of the stored topic dump in ``tables_dir``."""
+    """Append the catalog run metrics of the stored topic dump in ``tables_dir`` to a metrics table; return them."""
     utc_session(spark)
-    return run_metrics_of(read_topic(spark, f"{tables_dir}/topic_messages.parquet"))
+    path = scratch_path(spark, "run-metrics")
+    metrics = run_metrics_of(read_topic(spark, f"{tables_dir}/topic_messages.parquet"))
+    append_run_metrics(metrics, path, path.rsplit("-", 1)[-1])
+    return spark.read.parquet(path).drop("run_id", "run_at")
 
 
 def approx_run_metrics_of(messages: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -42,21 +42,10 @@ def run_normalize(documents: DataFrame, output_root: str, run_id: str) -> DataFr
     checkpoint_dir(spark)
     entities = normalized_entities(documents).checkpoint(eager=True)
     writers = {"albums": N.albums_of, "artists": N.artists_of, "songs": N.songs_of}
+    # Each run has its own folder in a table. One without rows still writes a file with the columns.
     for name in ENTITY_TABLES:
-        rows = writers[name](entities).withColumn("run_id", F.lit(run_id))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(f"{output_root}/{name}")
-        )
-    manifest = N.document_counts(entities).withColumn("run_id", F.lit(run_id))
-    (
-        manifest.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(f"{output_root}/manifest")
-    )
+        writers[name](entities).write.mode("overwrite").parquet(f"{output_root}/{name}/run_id={run_id}")
+    N.document_counts(entities).write.mode("overwrite").parquet(f"{output_root}/manifest/run_id={run_id}")
     return read_run(spark, output_root, "manifest", run_id)
 
 

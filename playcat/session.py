@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+INPUT_PARTITIONS_CONF = "playcat.input.partitions"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -42,20 +43,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def utc_session(spark: SparkSession) -> SparkSession:
-    """Read and render timestamps in UTC, as the landed data is stamped."""
+    """Read and render timestamps in UTC, as the landed data is stamped; of repeated JSON keys the last one counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the session has cores.
+    """Deal a scan's rows out to as many partitions as ``playcat.input.partitions`` says, if it is set.
 
-    A few large rows (whole documents, one file with one row group) make a
-    scan of one or two tasks, leaving the per-row JSON work on one core.
-    Such an input is small, so a round-robin shuffle of it is cheap; a large
-    input already has at least as many splits as cores and is returned as is.
+    For tables of a few very large rows in one file, whose scan is one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df

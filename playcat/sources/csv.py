@@ -87,10 +87,10 @@ EXPORT_READ_OPTIONS = {
 def write_single_csv(rows: DataFrame, path: str, order: list[str]) -> None:
     """Replace ``path`` with exactly one CSV part file holding ``rows`` in ``order``.
 
-    The sort is a distributed range sort; only the final write, which must
-    produce one file, runs as one task, reading the sorted partitions in turn.
+    One file is one task's work, and so is its order: the task sorts what it
+    writes, spilling to disk as it needs.
     """
-    rows.orderBy(*order).coalesce(1).write.mode("overwrite").options(**EXPORT_WRITE_OPTIONS).csv(path)
+    rows.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").options(**EXPORT_WRITE_OPTIONS).csv(path)
 
 
 def read_single_csv(spark: SparkSession, path: str, schema: StructType, position: str = "line_no") -> DataFrame:

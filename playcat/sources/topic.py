@@ -15,6 +15,9 @@ from playcat.session import spread
 
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
+#: For file streams, which otherwise pass over files a week older than the newest one.
+ANY_AGE = "36500d"
+
 
 def read_topic(
     spark: SparkSession,
@@ -69,7 +72,7 @@ def read_topic_stream(
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load().select(*ENVELOPE_COLUMNS)
-    reader = spark.readStream.format(fmt).options(**(options or {}))
+    reader = spark.readStream.format(fmt).options(**({"maxFileAge": ANY_AGE} | (options or {})))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path).select(*ENVELOPE_COLUMNS)
