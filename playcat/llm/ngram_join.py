@@ -31,6 +31,8 @@ from playcat.llm.words import Words, mix, runs, words_of
 from playcat.session import checkpoint_dir
 
 LEADER_ROUNDS = 3
+#: Sets whose texts are compared in one place, in twos of such blocks.
+BLOCK = 256
 #: Sets that differ in no more n-grams than this use one group and larger choices of parts.
 ONE_GROUP = 4
 
@@ -120,24 +122,46 @@ def signatures(row: np.ndarray, hashes: np.ndarray, rows: int, per_cent: int) ->
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, n: int, per_cent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar, compared in full."""
+    """The pairs (a, b) of set ids whose sets are similar, compared in full.
+
+    Texts would be moved once for each of their pairs. So what pairs connect is
+    dealt into blocks of about ``BLOCK`` sets, and the pairs of two blocks are
+    compared in one place, where each text they need comes once.
+    """
+    groups = connected_components(pairs)
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    block = F.xxhash64("component", F.pmod(F.xxhash64("node"), "blocks"))
+    blocks = groups.join(sizes, "component").select("node", block.alias("block")).checkpoint()
+    sides = [blocks.toDF(side, f"block_{side}") for side in ("a", "b")]
+    place = F.xxhash64(F.least("block_a", "block_b"), F.greatest("block_a", "block_b"))
+    placed = pairs.join(sides[0], "a").join(sides[1], "b").select(place.alias("place"), "a", "b").checkpoint()
+    needed = placed.select("place", F.col("a").alias("set")).union(placed.select("place", "b")).distinct()
+    rows = needed.join(texts, "set").select("place", "set", F.lit(None).cast("bigint").alias("other"), "text")
+    rows = rows.union(placed.select("place", "a", "b", F.lit(None).cast("string")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, sets = None, {}
         for batch in batches:
-            sides = []
-            for name in ("text_a", "text_b"):
-                side = []
-                for words in words_of(batch.column(name), lower=True):
-                    row, hashes = shingle_sets(words, n)
-                    side += np.split(hashes, np.searchsorted(row, np.arange(1, words.rows)))
-                sides.append(side)
-            both = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sides, strict=True)], dtype=np.int64)
-            union = np.array([len(a) + len(b) for a, b in zip(*sides, strict=True)], dtype=np.int64) - both
-            yield batch.select(["a", "b"]).filter(pa.array(100 * both >= per_cent * union))
-
-    a = texts.select(F.col("set").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("set").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
+            places, names = batch.column("place").to_numpy(), batch.column("set").to_numpy()
+            paired = batch.column("other").is_valid().to_numpy(zero_copy_only=False)
+            edge = np.flatnonzero(np.append(True, (places[1:] != places[:-1]) | (paired[1:] != paired[:-1])))
+            for begin, end in zip(edge, np.append(edge[1:], len(places)), strict=True):
+                if places[begin] != here:
+                    here, sets = places[begin], {}
+                if not paired[begin]:
+                    for words in words_of(batch.column("text").slice(begin, end - begin), lower=True):
+                        row, hashes = shingle_sets(words, n)
+                        found = np.split(hashes, np.searchsorted(row, np.arange(1, words.rows)))
+                        sets |= zip(names[begin + words.first_row :].tolist(), found, strict=False)
+                    continue
+                a, b = names[begin:end], batch.column("other").slice(begin, end - begin).to_numpy()
+                both = np.array([len(np.intersect1d(sets[x], sets[y], assume_unique=True)) for x, y in zip(a.tolist(), b.tolist(), strict=True)])
+                union = np.array([len(sets[x]) + len(sets[y]) for x, y in zip(a.tolist(), b.tolist(), strict=True)]) - both
+                alike = 100 * both >= per_cent * union
+                yield pa.record_batch({"a": a[alike], "b": b[alike]})
+
+    ordered = rows.repartition("place").sortWithinPartitions("place", F.col("other").isNotNull())
+    return ordered.mapInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(

@@ -15,14 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcat.llm.words import Words, words_of
 
 #: Words whose ids a worker keeps, some 30 bytes each; beyond that it starts again with none.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 700_000
 #: Texts decoded at a time, to bound the list of their pieces.
 DECODED_ROWS = 200
 
@@ -163,24 +162,19 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", te
     named ``text_col`` is replaced; all others are kept.
     """
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    others = [c for c in encoded.columns if c != text_col]
+    rows = encoded.select(F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others))).alias("row"), F.col(ids_col).alias("ids"))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoder(tokenizer_file).tokenizer
         if tokenizer.decoder is not None:
             raise ValueError(f"{tokenizer_file} joins pieces by a decoder of its own")
         pieces = {i: piece for piece, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-        known = np.array([i in pieces for i in range(max(pieces) + 1)])
         for batch in batches:
-            found: list[str | None] = []
-            for begin in range(0, len(batch), DECODED_ROWS):
-                ids = batch.slice(begin, DECODED_ROWS)
-                flat = ids.flatten().to_numpy()
-                if len(flat) and not (flat.max() < len(known) and flat.min() >= 0 and known[flat].all()):
-                    found += [None if x is None else " ".join(pieces[i] for i in x if i in pieces) for x in ids.to_pylist()]
-                    continue
-                every = list(map(pieces.__getitem__, flat.tolist()))
-                edge = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())).tolist()
-                rows = zip(edge[:-1], edge[1:], ids.is_valid().to_pylist(), strict=True)
-                found += [" ".join(every[a:b]) if valid else None for a, b, valid in rows]
-            yield pa.array(found, pa.string())
-
-    return encoded.withColumn(text_col, F.arrow_udf(decode, "string")(F.col(ids_col)))
+            for begin in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(begin, DECODED_ROWS)
+                texts = [None if x is None else " ".join([pieces[i] for i in x if i in pieces]) for x in part.column("ids").to_pylist()]
+                yield pa.record_batch({"row": part.column("row"), "text": pa.array(texts, pa.string())})
+
+    found = rows.mapInArrow(decode, f"row {rows.schema['row'].dataType.simpleString()}, text string")
+    return found.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(others)), F.col("text").alias(text_col))
