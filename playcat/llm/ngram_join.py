@@ -35,6 +35,8 @@ LEADER_ROUNDS = 3
 BLOCK = 256
 #: Sets that differ in no more n-grams than this use one group and larger choices of parts.
 ONE_GROUP = 4
+#: Signatures that similar sets share at least, where there are several groups: the groups to spare and one more.
+LEAST_SHARED = 3
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,8 +89,9 @@ def signatures(row: np.ndarray, hashes: np.ndarray, rows: int, per_cent: int) ->
     """Row and value of each signature of some sets.
 
     Parts that are empty are equal in many sets. Where more groups must agree
-    than a set has groups with an empty choice, those choices are left out: one
-    that isn't empty agrees too.
+    than a set has empty parts, those are left out: ``LEAST_SHARED`` that are not
+    empty agree too. Signatures of a single group, where one may be all that two
+    sets share, are odd numbers; the others are even.
     """
     size = np.bincount(row, minlength=rows)
     ends = size_bands(per_cent, int(size.max(initial=1)) * 2)
@@ -111,9 +114,10 @@ def signatures(row: np.ndarray, hashes: np.ndarray, rows: int, per_cent: int) ->
                 [sum(mix(content[:, :, p] + np.uint64(p + 1)) * (content[:, :, p] != 0) for p in c) for c in chosen], axis=2
             )
             empty = sums == 0
-            keep = ~empty | (empty.any(axis=2).sum(axis=1) > spare)[:, None, None]
+            keep = ~empty | (empty.sum(axis=(1, 2)) > spare)[:, None, None]
             label = np.arange(groups * len(chosen), dtype=np.uint64).reshape(1, groups, -1)
             value = mix(sums + label * _ODD + tag[own].astype(np.uint64)[:, None, None] * np.uint64(0xC2B2AE3D27D4EB4F))
+            value = value >> np.uint64(1) << np.uint64(1) | np.uint64(groups == 1)
             found_rows.append(np.broadcast_to(np.flatnonzero(own)[:, None, None], keep.shape)[keep])
             found.append(value[keep])
     if not found:
@@ -226,15 +230,17 @@ def near_duplicates(
             F.min_by("component", F.xxhash64("set", F.lit(turn))).alias("leads"),
         ).where("low < high")
         if turn < LEADER_ROUNDS:
-            pairs = grouped.join(open_ones, "signature").where("component <> leads").select("set", "leader")
+            pairs = grouped.join(open_ones, "signature").where("component <> leads").select("set", "leader", "signature")
         else:
             left = grouped.join(open_ones.select("signature"), "signature")
             right = left.select("signature", F.col("set").alias("other"), F.col("component").alias("other_component"))
-            pairs = left.join(right, "signature").where("set < other and component <> other_component").select("set", "other")
-        pairs = pairs.toDF("x", "y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+            pairs = left.join(right, "signature").where("set < other and component <> other_component").select("set", "other", "signature")
+        pairs = pairs.toDF("x", "y", "signature").groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        pairs = pairs.agg(F.count("*").alias("n"), F.max(F.pmod("signature", F.lit(2))).alias("single"))
+        pairs = pairs.where((F.col("n") >= LEAST_SHARED) | (F.col("single") == 1)).select("a", "b")
         pairs = pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
         if pairs.isEmpty():
-            break
+            continue
         tried = tried.union(pairs)
         links = links.union(_similar(pairs, texts, n, per_cent).checkpoint())
         joined = connected_components(links)
