@@ -10,8 +10,10 @@ signature.
 
 Sets that share one are compared exactly, but never all with all. In each group
 every set is compared with one leader; what links is one component from then
-on, and only sets of different components are compared further. A group of
-thousands of near copies so costs about as many comparisons as it has members.
+on. A group of thousands of near copies so costs about as many comparisons as
+it has members. What is left apart is dealt into blocks of bounded size, and only
+blocks that share as many signatures as similar sets must are held against each
+other, so no table of pairs of sets is made.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from math import floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcat.llm.graph import connected_components
@@ -31,12 +33,15 @@ from playcat.llm.words import Words, mix, runs, words_of
 from playcat.session import checkpoint_dir
 
 LEADER_ROUNDS = 3
-#: Sets whose texts are compared in one place, in twos of such blocks.
-BLOCK = 256
+#: Sets and n-grams in a block; two blocks are compared in one place.
+BLOCK = 64
+BLOCK_NGRAMS = 1_000_000
+#: N-grams counted at once when the sets of two blocks are compared.
+COLUMNS = 4096
 #: Sets that differ in no more n-grams than this use one group and larger choices of parts.
 ONE_GROUP = 4
-#: Signatures that similar sets share at least, where there are several groups: the groups to spare and one more.
-LEAST_SHARED = 3
+#: How often rows are left out that no similar set can stand behind; each time lets more of them go.
+SIFTS = 3
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -81,7 +86,7 @@ def _layout(end: int, per_cent: int) -> tuple[int, int, int, int]:
     if k <= ONE_GROUP:
         return 1, (k + 2 if k else 1), k, 0
     groups = k // 2 + 1
-    spare = 2 + groups // 50
+    spare = (1 << max(2, (groups // 6).bit_length() - 1)) - 1
     return groups + spare, 2, 1, spare
 
 
@@ -89,9 +94,9 @@ def signatures(row: np.ndarray, hashes: np.ndarray, rows: int, per_cent: int) ->
     """Row and value of each signature of some sets.
 
     Parts that are empty are equal in many sets. Where more groups must agree
-    than a set has empty parts, those are left out: ``LEAST_SHARED`` that are not
-    empty agree too. Signatures of a single group, where one may be all that two
-    sets share, are odd numbers; the others are even.
+    than a set has empty parts, those are left out. Similar sets then share as many
+    signatures as there are groups to spare, and one more. That number is a power
+    of two, and its exponent is the last three bits of the signature.
     """
     size = np.bincount(row, minlength=rows)
     ends = size_bands(per_cent, int(size.max(initial=1)) * 2)
@@ -117,7 +122,7 @@ def signatures(row: np.ndarray, hashes: np.ndarray, rows: int, per_cent: int) ->
             keep = ~empty | (empty.sum(axis=(1, 2)) > spare)[:, None, None]
             label = np.arange(groups * len(chosen), dtype=np.uint64).reshape(1, groups, -1)
             value = mix(sums + label * _ODD + tag[own].astype(np.uint64)[:, None, None] * np.uint64(0xC2B2AE3D27D4EB4F))
-            value = value >> np.uint64(1) << np.uint64(1) | np.uint64(groups == 1)
+            value = value >> np.uint64(3) << np.uint64(3) | np.uint64(min(7, (spare + 1).bit_length() - 1))
             found_rows.append(np.broadcast_to(np.flatnonzero(own)[:, None, None], keep.shape)[keep])
             found.append(value[keep])
     if not found:
@@ -125,6 +130,24 @@ def signatures(row: np.ndarray, hashes: np.ndarray, rows: int, per_cent: int) ->
     return np.concatenate(found_rows), np.concatenate(found)
 
 
+def _least_shared() -> Column:
+    """The fewest signatures that similar sets share, from those that a group of rows holds."""
+    return F.min(F.expr("shiftleft(1L, int(signature & 7))"))
+
+
+def _sift(rows: DataFrame) -> DataFrame:
+    """Rows (signature, set, component) without those that cannot lead to a link between components.
+
+    A set must hold as many signatures as similar sets share, and each must be held by another component too.
+    """
+    for _ in range(SIFTS):
+        enough = rows.groupBy("set").agg(F.count("*").alias("n"), _least_shared().alias("least")).where("n >= least")
+        rows = rows.join(enough.select("set"), "set", "left_semi")
+        apart = rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        rows = rows.join(apart.select("signature"), "signature", "left_semi").checkpoint()
+    return rows
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, n: int, per_cent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar, compared in full.
 
@@ -168,6 +191,75 @@ def _similar(pairs: DataFrame, texts: DataFrame, n: int, per_cent: int) -> DataF
     return ordered.mapInArrow(compare, "a bigint, b bigint")
 
 
+def links_within(names: np.ndarray, sets: list[np.ndarray], per_cent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what is similar among some sets: each set with the first one that similar sets lead to."""
+    size = np.array([len(x) for x in sets])
+    owner, value = np.repeat(np.arange(len(sets)), size), np.concatenate(sets)
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    _, column, holders = np.unique(value, return_inverse=True, return_counts=True)
+    owner, column = owner[holders[column] > 1], column[holders[column] > 1]
+    column = np.cumsum(np.diff(column, prepend=column[:1]) > 0)
+    both = np.zeros((len(sets), len(sets)))
+    for begin in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        here = slice(*np.searchsorted(column, [begin, begin + COLUMNS]))
+        rows, at = np.unique(owner[here], return_inverse=True)
+        held = np.zeros((len(rows), int(column[here][-1]) - begin + 1), dtype=np.float32)
+        held[at, column[here] - begin] = 1
+        both[np.ix_(rows, rows)] += held @ held.T
+    alike = 100 * both >= per_cent * (size[:, None] + size - both)
+    np.fill_diagonal(alike, True)
+    own = np.arange(len(sets))
+    first, before = own, None
+    while before is None or (first != before).any():
+        first, before = np.where(alike, first, len(sets)).min(axis=1), first
+    return names[first != own], names[first[first != own]]
+
+
+def _similar_in_blocks(open_sets: DataFrame, texts: DataFrame, n: int, per_cent: int) -> DataFrame:
+    """Links (a, b) among sets that share a signature and lie in different components.
+
+    ``open_sets`` has signature, set, component and the size of the signature's
+    group. A set's block is taken from the largest of its groups, and a component
+    that fills blocks has its own there, so blocks of one component are not compared.
+    """
+    homes = open_sets.groupBy("set", "component").agg(F.max(F.struct("size", "signature")).getField("signature").alias("home"))
+    homes = homes.join(texts.select("set", "n_shingles"), "set")
+    large = homes.groupBy("home", "component").agg((F.count("*") > BLOCK).alias("large"))
+    homes = homes.join(large, ["home", "component"]).withColumn("home", F.expr("xxhash64(home, if(large, component, null))"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_NGRAMS))
+    blocks = homes.join(homes.groupBy("home").agg(parts.alias("parts")), "home")
+    blocks = blocks.select("set", F.xxhash64("home", F.pmod(F.xxhash64("set"), "parts")).alias("block")).checkpoint()
+
+    held = open_sets.join(blocks, "set").groupBy("signature", "block")
+    held = held.agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    other = held.toDF("signature", "other", "other_low", "other_high")
+    apart = "block <= other and least(low, other_low) < greatest(high, other_high)"
+    places = held.join(other, "signature").where(apart).groupBy("block", "other")
+    places = places.agg(F.count("*").alias("n"), _least_shared().alias("least")).where("n >= least")
+    needed = places.select(F.xxhash64("block", "other").alias("place"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    rows = needed.join(blocks, "block").select("place", "set").join(texts, "set").select("place", "set", "text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, names, sets = None, [], []
+        for batch in batches:
+            places, members = batch.column("place").to_pylist(), batch.column("set").to_pylist()
+            for words in words_of(batch.column("text"), lower=True):
+                row, hashes = shingle_sets(words, n)
+                found = np.split(hashes, np.searchsorted(row, np.arange(1, words.rows)))
+                for at, ngrams in enumerate(found, words.first_row):
+                    if places[at] != here:
+                        if len(sets) > 1:
+                            yield pa.record_batch(dict(zip("ab", links_within(np.array(names), sets, per_cent), strict=True)))
+                        here, names, sets = places[at], [], []
+                    names.append(members[at])
+                    sets.append(ngrams)
+        if len(sets) > 1:
+            yield pa.record_batch(dict(zip("ab", links_within(np.array(names), sets, per_cent), strict=True)))
+
+    return rows.repartition("place").sortWithinPartitions("place").mapInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, per_cent: int = 80
 ) -> DataFrame:
@@ -213,36 +305,35 @@ def near_duplicates(
         .where("low < high")
         .select("signature", "set")
         .distinct()
-        .checkpoint()
     )
+    shared = _sift(shared.withColumn("component", F.col("set"))).drop("component")
     # One text stands for all equal sets.
-    holders = sets.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id")).join(shared.select("set").distinct(), "set")
-    texts = base.join(holders, "id").dropDuplicates(["set"]).select("set", "text").checkpoint()
+    holders = sets.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
+    holders = holders.join(shared.select("set").distinct(), "set")
+    texts = base.join(holders, "id").dropDuplicates(["set"]).select("set", "n_shingles", "text").checkpoint()
 
     links = tried = spark.createDataFrame([], "a bigint, b bigint")
     of = shared.select("set").distinct().select(F.col("set").alias("node"), F.col("set").alias("component"))
     for turn in range(LEADER_ROUNDS + 1):
         grouped = shared.join(of, shared["set"] == of["node"]).select("signature", "set", "component")
         open_ones = grouped.groupBy("signature").agg(
+            F.count("*").alias("size"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
             F.min_by("set", F.xxhash64("set", F.lit(turn))).alias("leader"),
             F.min_by("component", F.xxhash64("set", F.lit(turn))).alias("leads"),
         ).where("low < high")
-        if turn < LEADER_ROUNDS:
-            pairs = grouped.join(open_ones, "signature").where("component <> leads").select("set", "leader", "signature")
+        if turn == LEADER_ROUNDS:
+            left = _sift(grouped)
+            left = left.join(left.groupBy("signature").agg(F.count("*").alias("size")), "signature")
+            links = links.union(_similar_in_blocks(left, texts, n, per_cent).checkpoint())
         else:
-            left = grouped.join(open_ones.select("signature"), "signature")
-            right = left.select("signature", F.col("set").alias("other"), F.col("component").alias("other_component"))
-            pairs = left.join(right, "signature").where("set < other and component <> other_component").select("set", "other", "signature")
-        pairs = pairs.toDF("x", "y", "signature").groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        pairs = pairs.agg(F.count("*").alias("n"), F.max(F.pmod("signature", F.lit(2))).alias("single"))
-        pairs = pairs.where((F.col("n") >= LEAST_SHARED) | (F.col("single") == 1)).select("a", "b")
-        pairs = pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
-        if pairs.isEmpty():
-            continue
-        tried = tried.union(pairs)
-        links = links.union(_similar(pairs, texts, n, per_cent).checkpoint())
+            pairs = grouped.join(open_ones, "signature").where("component <> leads")
+            pairs = pairs.groupBy(F.least("set", "leader").alias("a"), F.greatest("set", "leader").alias("b"))
+            pairs = pairs.agg(F.count("*").alias("n"), _least_shared().alias("least")).where("n >= least").select("a", "b")
+            pairs = pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
+            tried = tried.union(pairs)
+            links = links.union(_similar(pairs, texts, n, per_cent).checkpoint())
         joined = connected_components(links)
         of = (
             shared.select(F.col("set").alias("node")).distinct()
