@@ -305,6 +305,7 @@ def near_duplicates(
         .where("low < high")
         .select("signature", "set")
         .distinct()
+        .checkpoint()
     )
     shared = _sift(shared.withColumn("component", F.col("set"))).drop("component")
     # One text stands for all equal sets.
