@@ -8,9 +8,9 @@ difference; the others must be equal. So each set gives one signature for every
 choice of parts that may be the equal ones, and any two similar sets share a
 signature.
 
-Sets that share one are compared exactly, but never all with all. In each group
-every set is compared with one leader; what links is one component from then
-on. A group of thousands of near copies so costs about as many comparisons as
+Sets that share one are compared exactly, but never all with all. First every
+set is compared with one leader of each group; what links is one component from
+then on. A group of thousands of near copies so costs about as many comparisons as
 it has members. What is left apart is dealt into blocks of bounded size, and only
 blocks that share as many signatures as similar sets must are held against each
 other, so no table of pairs of sets is made.
@@ -32,7 +32,8 @@ from playcat.llm.graph import connected_components
 from playcat.llm.words import Words, mix, runs, words_of
 from playcat.session import checkpoint_dir
 
-LEADER_ROUNDS = 3
+#: Sets compared with their leader in one place.
+LED_SETS = 256
 #: Sets and n-grams in a block; two blocks are compared in one place.
 BLOCK = 64
 BLOCK_NGRAMS = 1_000_000
@@ -40,8 +41,6 @@ BLOCK_NGRAMS = 1_000_000
 COLUMNS = 4096
 #: Sets that differ in no more n-grams than this use one group and larger choices of parts.
 ONE_GROUP = 4
-#: How often rows are left out that no similar set can stand behind; each time lets more of them go.
-SIFTS = 3
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -140,54 +139,53 @@ def _sift(rows: DataFrame) -> DataFrame:
 
     A set must hold as many signatures as similar sets share, and each must be held by another component too.
     """
-    for _ in range(SIFTS):
-        enough = rows.groupBy("set").agg(F.count("*").alias("n"), _least_shared().alias("least")).where("n >= least")
-        rows = rows.join(enough.select("set"), "set", "left_semi")
-        apart = rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rows = rows.join(apart.select("signature"), "signature", "left_semi").checkpoint()
-    return rows
+    enough = rows.groupBy("set").agg(F.count("*").alias("n"), _least_shared().alias("least")).where("n >= least")
+    rows = rows.join(enough.select("set"), "set", "left_semi")
+    apart = rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return rows.join(apart.select("signature"), "signature", "left_semi").checkpoint()
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, n: int, per_cent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar, compared in full.
+def _pairs_with_leaders(shared: DataFrame) -> DataFrame:
+    """Each set (``set``) with every ``leader`` of its signatures' groups that it may be similar to.
 
-    Texts would be moved once for each of their pairs. So what pairs connect is
-    dealt into blocks of about ``BLOCK`` sets, and the pairs of two blocks are
-    compared in one place, where each text they need comes once.
+    All groups rank sets alike, so near copies mostly have one leader, however many signatures they share.
     """
-    groups = connected_components(pairs)
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block = F.xxhash64("component", F.pmod(F.xxhash64("node"), "blocks"))
-    blocks = groups.join(sizes, "component").select("node", block.alias("block")).checkpoint()
-    sides = [blocks.toDF(side, f"block_{side}") for side in ("a", "b")]
-    place = F.xxhash64(F.least("block_a", "block_b"), F.greatest("block_a", "block_b"))
-    placed = pairs.join(sides[0], "a").join(sides[1], "b").select(place.alias("place"), "a", "b").checkpoint()
-    needed = placed.select("place", F.col("a").alias("set")).union(placed.select("place", "b")).distinct()
-    rows = needed.join(texts, "set").select("place", "set", F.lit(None).cast("bigint").alias("other"), "text")
-    rows = rows.union(placed.select("place", "a", "b", F.lit(None).cast("string")))
+    leaders = shared.groupBy("signature").agg(F.min_by("set", F.xxhash64("set")).alias("leader"))
+    pairs = shared.join(leaders, "signature").where("set <> leader").groupBy("leader", "set")
+    return pairs.agg(F.count("*").alias("n"), _least_shared().alias("least")).where("n >= least").select("leader", "set")
+
+
+def _similar_to_leaders(pairs: DataFrame, texts: DataFrame, n: int, per_cent: int) -> DataFrame:
+    """Links (a, b) between leaders and the sets similar to them, compared in full.
+
+    Sets come to their leader in parts of bounded size, so one that leads a third of all sets is no large task.
+    """
+    parts = pairs.groupBy("leader").agg(F.ceil(F.count("*") / LED_SETS).alias("parts"))
+    place = F.xxhash64("leader", F.pmod(F.xxhash64("set"), "parts"))
+    placed = pairs.join(parts, "leader").select(place.alias("place"), "leader", "set")
+    # The leader comes with its sets, so that one pass over them gives both kinds of row.
+    sides = F.array(F.struct(F.col("leader").alias("set"), F.lit(True).alias("leads")), F.struct("set", F.lit(False).alias("leads")))
+    rows = placed.select("place", F.explode(sides).alias("side")).select("place", "side.*").distinct()
+    rows = rows.join(texts, "set").select("place", "set", "leads", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, sets = None, {}
+        leader, ngrams = 0, np.zeros(0, dtype=np.uint64)
         for batch in batches:
-            places, names = batch.column("place").to_numpy(), batch.column("set").to_numpy()
-            paired = batch.column("other").is_valid().to_numpy(zero_copy_only=False)
-            edge = np.flatnonzero(np.append(True, (places[1:] != places[:-1]) | (paired[1:] != paired[:-1])))
-            for begin, end in zip(edge, np.append(edge[1:], len(places)), strict=True):
-                if places[begin] != here:
-                    here, sets = places[begin], {}
-                if not paired[begin]:
-                    for words in words_of(batch.column("text").slice(begin, end - begin), lower=True):
-                        row, hashes = shingle_sets(words, n)
-                        found = np.split(hashes, np.searchsorted(row, np.arange(1, words.rows)))
-                        sets |= zip(names[begin + words.first_row :].tolist(), found, strict=False)
-                    continue
-                a, b = names[begin:end], batch.column("other").slice(begin, end - begin).to_numpy()
-                both = np.array([len(np.intersect1d(sets[x], sets[y], assume_unique=True)) for x, y in zip(a.tolist(), b.tolist(), strict=True)])
-                union = np.array([len(sets[x]) + len(sets[y]) for x, y in zip(a.tolist(), b.tolist(), strict=True)]) - both
-                alike = 100 * both >= per_cent * union
-                yield pa.record_batch({"a": a[alike], "b": b[alike]})
-
-    ordered = rows.repartition("place").sortWithinPartitions("place", F.col("other").isNotNull())
+            names, leads = batch.column("set").to_pylist(), batch.column("leads").to_pylist()
+            links = []
+            for words in words_of(batch.column("text"), lower=True):
+                row, hashes = shingle_sets(words, n)
+                found = np.split(hashes, np.searchsorted(row, np.arange(1, words.rows)))
+                for at, own in enumerate(found, words.first_row):
+                    if leads[at]:
+                        leader, ngrams = names[at], own
+                        continue
+                    both = len(np.intersect1d(ngrams, own, assume_unique=True))
+                    if 100 * both >= per_cent * (len(ngrams) + len(own) - both):
+                        links.append((leader, names[at]))
+            yield pa.record_batch({side: pa.array([x[i] for x in links], pa.int64()) for i, side in enumerate("ab")})
+
+    ordered = rows.repartition("place").sortWithinPartitions("place", F.desc("leads"))
     return ordered.mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -313,35 +311,12 @@ def near_duplicates(
     holders = holders.join(shared.select("set").distinct(), "set")
     texts = base.join(holders, "id").dropDuplicates(["set"]).select("set", "n_shingles", "text").checkpoint()
 
-    links = tried = spark.createDataFrame([], "a bigint, b bigint")
-    of = shared.select("set").distinct().select(F.col("set").alias("node"), F.col("set").alias("component"))
-    for turn in range(LEADER_ROUNDS + 1):
-        grouped = shared.join(of, shared["set"] == of["node"]).select("signature", "set", "component")
-        open_ones = grouped.groupBy("signature").agg(
-            F.count("*").alias("size"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.min_by("set", F.xxhash64("set", F.lit(turn))).alias("leader"),
-            F.min_by("component", F.xxhash64("set", F.lit(turn))).alias("leads"),
-        ).where("low < high")
-        if turn == LEADER_ROUNDS:
-            left = _sift(grouped)
-            left = left.join(left.groupBy("signature").agg(F.count("*").alias("size")), "signature")
-            links = links.union(_similar_in_blocks(left, texts, n, per_cent).checkpoint())
-        else:
-            pairs = grouped.join(open_ones, "signature").where("component <> leads")
-            pairs = pairs.groupBy(F.least("set", "leader").alias("a"), F.greatest("set", "leader").alias("b"))
-            pairs = pairs.agg(F.count("*").alias("n"), _least_shared().alias("least")).where("n >= least").select("a", "b")
-            pairs = pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
-            tried = tried.union(pairs)
-            links = links.union(_similar(pairs, texts, n, per_cent).checkpoint())
-        joined = connected_components(links)
-        of = (
-            shared.select(F.col("set").alias("node")).distinct()
-            .join(joined, "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component"))
-            .checkpoint()
-        )
+    led = connected_components(_similar_to_leaders(_pairs_with_leaders(shared), texts, n, per_cent))
+    apart = shared.join(led.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    apart = _sift(apart)
+    apart = apart.join(apart.groupBy("signature").agg(F.count("*").alias("size")), "signature")
+    links = led.toDF("a", "b").union(_similar_in_blocks(apart, texts, n, per_cent))
+    of = connected_components(links)
 
     grouped = sets.join(of, sets["set"] == of["node"], "left").select(
         "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set")).alias("component")
