@@ -22,16 +22,15 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     edges = edges.checkpoint()
     before = None
     while True:
-        both = edges.union(edges.select("v", "u").toDF("u", "v"))
+        both = edges.select(F.inline(F.expr("array(struct(u, v), struct(v as u, u as v))")))
         around = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.where("v > u").join(around, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.union(around.where("m < u").select("u", "m")).distinct().where("u <> v")
+        large = both.join(around, "u").select(F.inline(F.expr("array(struct(greatest(u, v) as u, m as v), struct(u, m as v))")))
+        large = large.where("u <> v").distinct()
         below = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(below, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = small.union(below.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        small = large.join(below, "u").select(F.inline(F.expr("array(struct(v as u, m as v), struct(u, m as v))")))
+        edges = small.where("u <> v").distinct().checkpoint()
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
-    stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return stars.union(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+    return edges.select(F.inline(F.expr("array(struct(u as node, v as component), struct(v as node, v as component))"))).distinct()

@@ -35,7 +35,7 @@ from playcat.session import checkpoint_dir
 #: Sets compared with their leader in one place.
 LED_SETS = 256
 #: Sets and n-grams in a block; two blocks are compared in one place.
-BLOCK = 64
+BLOCK = 256
 BLOCK_NGRAMS = 1_000_000
 #: N-grams counted at once when the sets of two blocks are compared.
 COLUMNS = 4096
@@ -217,11 +217,13 @@ def links_within(names: np.ndarray, sets: list[np.ndarray], per_cent: int) -> tu
 def _similar_in_blocks(open_sets: DataFrame, texts: DataFrame, n: int, per_cent: int) -> DataFrame:
     """Links (a, b) among sets that share a signature and lie in different components.
 
-    ``open_sets`` has signature, set, component and the size of the signature's
-    group. A set's block is taken from the largest of its groups, and a component
-    that fills blocks has its own there, so blocks of one component are not compared.
+    ``open_sets`` has signature, set and component. Sets that share a signature
+    with the same lowest-ranked set are dealt into blocks together, which keeps
+    alike texts in few blocks. A component that fills blocks has its own there, so
+    blocks of one component are not compared.
     """
-    homes = open_sets.groupBy("set", "component").agg(F.max(F.struct("size", "signature")).getField("signature").alias("home"))
+    lowest = open_sets.groupBy("signature").agg(F.min(F.xxhash64("set")).alias("lowest"))
+    homes = open_sets.join(lowest, "signature").groupBy("set", "component").agg(F.min("lowest").alias("home"))
     homes = homes.join(texts.select("set", "n_shingles"), "set")
     large = homes.groupBy("home", "component").agg((F.count("*") > BLOCK).alias("large"))
     homes = homes.join(large, ["home", "component"]).withColumn("home", F.expr("xxhash64(home, if(large, component, null))"))
@@ -229,14 +231,13 @@ def _similar_in_blocks(open_sets: DataFrame, texts: DataFrame, n: int, per_cent:
     blocks = homes.join(homes.groupBy("home").agg(parts.alias("parts")), "home")
     blocks = blocks.select("set", F.xxhash64("home", F.pmod(F.xxhash64("set"), "parts")).alias("block")).checkpoint()
 
-    held = open_sets.join(blocks, "set").groupBy("signature", "block")
-    held = held.agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    other = held.toDF("signature", "other", "other_low", "other_high")
-    apart = "block <= other and least(low, other_low) < greatest(high, other_high)"
-    places = held.join(other, "signature").where(apart).groupBy("block", "other")
-    places = places.agg(F.count("*").alias("n"), _least_shared().alias("least")).where("n >= least")
-    needed = places.select(F.xxhash64("block", "other").alias("place"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
-    rows = needed.join(blocks, "block").select("place", "set").join(texts, "set").select("place", "set", "text")
+    # A set goes where another block holds, in other components, as many of its signatures as similar sets share.
+    held = open_sets.join(blocks, "set")
+    others = held.groupBy("signature", F.col("block").alias("other")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    met = held.join(others, "signature").where("low <> component or high <> component").groupBy("set", "block", "other")
+    met = met.agg(F.count("*").alias("n"), _least_shared().alias("least")).where("n >= least")
+    place = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
+    rows = met.select(place.alias("place"), "set").join(texts, "set").select("place", "set", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, names, sets = None, [], []
@@ -311,11 +312,11 @@ def near_duplicates(
     holders = holders.join(shared.select("set").distinct(), "set")
     texts = base.join(holders, "id").dropDuplicates(["set"]).select("set", "n_shingles", "text").checkpoint()
 
-    led = connected_components(_similar_to_leaders(_pairs_with_leaders(shared), texts, n, per_cent))
-    apart = shared.join(led.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    apart = _sift(apart)
-    apart = apart.join(apart.groupBy("signature").agg(F.count("*").alias("size")), "signature")
-    links = led.toDF("a", "b").union(_similar_in_blocks(apart, texts, n, per_cent))
+    links = _similar_to_leaders(_pairs_with_leaders(shared), texts, n, per_cent).checkpoint()
+    # What links to one leader is connected, so the leader's name will do for their component.
+    led = links.groupBy(F.col("b").alias("set")).agg(F.min_by("a", F.xxhash64("a")).alias("component"))
+    apart = _sift(shared.join(led, "set", "left").withColumn("component", F.coalesce("component", "set")))
+    links = links.union(_similar_in_blocks(apart, texts, n, per_cent))
     of = connected_components(links)
 
     grouped = sets.join(of, sets["set"] == of["node"], "left").select(
