@@ -11,9 +11,9 @@ signature.
 Sets that share one are compared exactly, but never all with all. First every
 set is compared with one leader of each group; what links is one component from
 then on. A group of thousands of near copies so costs about as many comparisons as
-it has members. What is left apart is dealt into blocks of bounded size, and only
-blocks that share as many signatures as similar sets must are held against each
-other, so no table of pairs of sets is made.
+it has members. What is left apart is dealt into blocks of bounded size, and a
+set is held against another block only where that block has as many of its
+signatures as similar sets share, so no table of pairs of sets is made.
 """
 
 from __future__ import annotations
