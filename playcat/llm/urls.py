@@ -1,7 +1,7 @@
 """Url rules, and a judgement by links for urls that no rule covers.
 
-Trust starts at hosts that rules allow and follows links; distrust starts at
-hosts that rules block and follows links backwards, for a page that links to a
+Trust starts at hosts that rules allow as a whole and follows links; distrust starts at
+hosts that rules block as a whole and follows links backwards, for a page that links to a
 blocked host is suspect. Both are personalised PageRanks over links between
 hosts. All of it runs on DataFrame functions.
 """
@@ -75,7 +75,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     hosts = urls.where("host <> ''").select("host").distinct()
     given = rules.select(F.col("host").alias("above"), F.col("path").alias("start"), "verdict").withColumn("rule", F.concat("above", "start"))
     fitting = hosts.select("host", F.explode(above).alias("above")).join(given, "above").checkpoint()
-    seeds = fitting.select(F.col("verdict").alias("kind"), "host").distinct()
+    # A rule for some of a host's paths says nothing of the others, so only rules for all of them make a seed.
+    best = F.min_by("verdict", F.struct(-F.length("rule"), "rule", "verdict"))
+    seeds = fitting.where("start in ('', '/')").groupBy("host").agg(best.alias("kind"))
     scores = _propagated(host_links(pages, url_col, html_col), seeds).groupBy("host").agg(
         *(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(name) for kind, name in (("allow", "trust"), ("block", "distrust")))
     )

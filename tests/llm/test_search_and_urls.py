@@ -66,3 +66,13 @@ def test_rules_and_links(spark):
         8: ("bad.org", "", None, "block"),
     }
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_a_rule_for_one_path_says_nothing_of_other_paths(spark):
+    rules = spark.createDataFrame(
+        [("shop.com", "/de/", "block"), ("net", "/", "block"), ("fine.net", "/", "allow")], "host string, path string, verdict string"
+    )
+    urls = ["http://shop.com/de/1", "http://shop.com/en/1", "http://www.shop.com/fr/", "http://fine.net", "http://other.net"]
+    pages = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id int, url string, html string")
+    found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
+    assert found == {0: ("shop.com/de/", "block"), 1: (None, "allow"), 2: (None, "allow"), 3: (None, "allow"), 4: (None, "block")}
