@@ -20,7 +20,8 @@ DISTRUST_RATIO = 1.0
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_LINKS = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+#: The host of a link, which may leave out the scheme.
+_LINKS = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -37,8 +38,8 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     """Links between different hosts: ``source``, ``target`` and ``n``, how many there are."""
     links = pages.select(
         host_of(F.col(url_col)).alias("source"), F.explode(F.regexp_extract_all(html_col, F.lit(_LINKS), 1)).alias("link")
-    ).select("source", host_of(F.col("link")).alias("target"))
-    return links.where("source <> '' and target <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("n"))
+    ).select("source", F.translate("link", _UPPER, _LOWER).alias("target"))
+    return links.where("source <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
 def _propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -72,13 +73,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     urls = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     parts = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    hosts = urls.where("host <> ''").select("host").distinct()
+    links = host_links(pages, url_col, html_col).checkpoint()
+    # Hosts that are only linked to count too: most blocked ones have no page here.
+    hosts = urls.where("host <> ''").select("host").union(links.select("target")).distinct()
     given = rules.select(F.col("host").alias("above"), F.col("path").alias("start"), "verdict").withColumn("rule", F.concat("above", "start"))
     fitting = hosts.select("host", F.explode(above).alias("above")).join(given, "above").checkpoint()
     # A rule for some of a host's paths says nothing of the others, so only rules for all of them make a seed.
     best = F.min_by("verdict", F.struct(-F.length("rule"), "rule", "verdict"))
     seeds = fitting.where("start in ('', '/')").groupBy("host").agg(best.alias("kind"))
-    scores = _propagated(host_links(pages, url_col, html_col), seeds).groupBy("host").agg(
+    scores = _propagated(links, seeds).groupBy("host").agg(
         *(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(name) for kind, name in (("allow", "trust"), ("block", "distrust")))
     )
     longest = F.struct((-F.length("rule")).alias("size"), "rule", "start", "verdict")

@@ -76,3 +76,14 @@ def test_a_rule_for_one_path_says_nothing_of_other_paths(spark):
     pages = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id int, url string, html string")
     found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
     assert found == {0: ("shop.com/de/", "block"), 1: (None, "allow"), 2: (None, "allow"), 3: (None, "allow"), 4: (None, "block")}
+
+
+def test_links_to_blocked_hosts_without_a_page_and_without_a_scheme(spark):
+    rules = spark.createDataFrame([("bad.org", "/", "block")], "host string, path string, verdict string")
+    rows = [
+        (1, "http://one.com/", '<a href="http://www.bad.org/x">'),
+        (2, "http://two.com/", "<img src=//BAD.org>"),
+        (3, "http://three.com/", '<a href="/bad.org/x"><a href="x//bad.org">'),
+    ]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()} == {1: "block", 2: "block", 3: "allow"}
