@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from playcat.session import checkpoint_dir
 
-ROUNDS = 8
 DAMPING = 0.85
+#: Scores are passed on until a round adds no more than this share to any of them.
+TOLERANCE = 1e-6
 #: A host is blocked when its distrust is more than this many times its trust.
 DISTRUST_RATIO = 1.0
 
@@ -43,7 +44,10 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
 
 def _propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Trust and distrust (``kind``) of every host that any of it reaches; a host without links passes none on."""
+    """Trust and distrust (``kind``) of every host that any of it reaches; a host without links passes none on.
+
+    The end is judged by each host's own score, not by a sum, so hosts any number of links away are reached.
+    """
     ways = links.select(F.lit("allow").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n").union(
         links.select(F.lit("block"), "target", "source", "n")
     )
@@ -51,11 +55,12 @@ def _propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
     ways = ways.join(total, ["kind", "host"]).select("kind", "host", "to", (F.lit(DAMPING) * F.col("n") / F.col("total")).alias("share"))
     ways = ways.checkpoint()
     size = seeds.groupBy("kind").agg(F.count("*").alias("seeds"))
-    start = seeds.join(size, "kind").select("kind", "host", (F.lit(1 - DAMPING) / F.col("seeds")).alias("score")).checkpoint()
-    scores = start
-    for _ in range(0 if ways.isEmpty() else ROUNDS):
-        passed = scores.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        scores = start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")).checkpoint()
+    start = (F.lit(1 - DAMPING) / F.col("seeds")).alias("score")
+    scores = seeds.join(size, "kind").select("kind", "host", start).withColumn("added", F.col("score")).checkpoint()
+    while not scores.where(F.col("added") > TOLERANCE * F.col("score")).isEmpty():
+        passed = scores.where("added > 0").join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("added") * F.col("share")).alias("score"))
+        rows = scores.withColumn("added", F.lit(0.0)).union(passed.withColumn("added", F.col("score")))
+        scores = rows.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("added").alias("added")).checkpoint()
     return scores
 
 

@@ -87,3 +87,14 @@ def test_links_to_blocked_hosts_without_a_page_and_without_a_scheme(spark):
     ]
     pages = spark.createDataFrame(rows, "page_id int, url string, html string")
     assert {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()} == {1: "block", 2: "block", 3: "allow"}
+
+
+def test_distrust_reaches_the_far_end_of_a_chain_and_settles_in_a_loop(spark):
+    rules = spark.createDataFrame([("h0.org", "/", "block"), ("good.org", "/", "allow")], "host string, path string, verdict string")
+    links = [(f"h{i + 1}.org", f"h{i}.org") for i in range(12)] + [("good.org", "a.com"), ("a.com", "b.com"), ("b.com", "a.com")]
+    rows = [(source, f"http://{source}/", f'<a href="http://{target}/">') for source, target in links]
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string")
+    found = {r.page_id: r for r in judge_urls(pages, rules).collect()}
+    assert {i for i, r in found.items() if r.verdict == "block"} == {f"h{i + 1}.org" for i in range(12)}
+    assert found["h12.org"].distrust == pytest.approx(0.15 * 0.85**12)
+    assert found["a.com"].trust == pytest.approx(0.15 * 0.85 / (1 - 0.85**2), rel=1e-5)
