@@ -24,11 +24,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies: five-word runs, 80 % or more of them shared.
 
-    Documents without an id stay, for nothing can tell which came first.
+    Of a group, one row stays: the first in the table of those with the smallest id. Rows that share an id but
+    not their text are different documents. Those without an id stay, for nothing can tell which came first.
     """
-    groups = ngram_join.near_duplicates(docs, n=5, per_cent=80)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    # A written table gives its rows the same numbers each time it is read.
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    known = rows.where("doc_id is not null")
+    groups = ngram_join.near_duplicates(known, "row", n=5, per_cent=80).join(known.select("row", "doc_id"), "row")
+    first = groups.groupBy("component_id").agg(F.min_by("row", F.struct("doc_id", "row")).alias("row"))
+    return known.join(first, "row", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
