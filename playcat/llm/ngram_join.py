@@ -273,7 +273,7 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    base = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    base = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,6 +282,7 @@ def near_duplicates(
                 yield pa.record_batch(
                     {
                         "id": batch.column("id").slice(words.first_row, words.rows),
+                        "text_hash": batch.column("text_hash").slice(words.first_row, words.rows),
                         "n_shingles": np.bincount(row, minlength=words.rows).astype(np.int64),
                         "set": _set_ids(row, hashes, words.rows).view(np.int64),
                     }
@@ -295,7 +296,7 @@ def near_duplicates(
                 at, value = signatures(row, hashes, words.rows, per_cent)
                 yield pa.record_batch({"signature": value.view(np.int64), "set": ids[at]})
 
-    sets = base.mapInArrow(describe, "id bigint, n_shingles bigint, set bigint").checkpoint()
+    sets = base.mapInArrow(describe, "id bigint, text_hash bigint, n_shingles bigint, set bigint").checkpoint()
     shared = (
         base.where("id is not null")
         .select("text")
@@ -307,10 +308,11 @@ def near_duplicates(
         .checkpoint()
     )
     shared = _sift(shared.withColumn("component", F.col("set"))).drop("component")
-    # One text stands for all equal sets.
-    holders = sets.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
+    # One text stands for all equal sets; it is told by its hash too, for an id may come with several texts.
+    holders = sets.where("n_shingles > 0").groupBy("set")
+    holders = holders.agg(F.min("id").alias("id"), F.min_by("text_hash", "id").alias("text_hash"), F.first("n_shingles").alias("n_shingles"))
     holders = holders.join(shared.select("set").distinct(), "set")
-    texts = base.join(holders, "id").dropDuplicates(["set"]).select("set", "n_shingles", "text").checkpoint()
+    texts = base.join(holders, ["id", "text_hash"]).dropDuplicates(["set"]).select("set", "n_shingles", "text").checkpoint()
 
     links = _similar_to_leaders(_pairs_with_leaders(shared), texts, n, per_cent).checkpoint()
     # What links to one leader is connected, so the leader's name will do for their component.

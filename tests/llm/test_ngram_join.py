@@ -61,6 +61,16 @@ def test_null_ids_repeated_ids_and_an_empty_table(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_an_id_with_two_texts_stands_for_both(spark):
+    rows = []
+    for i in range(0, 40, 4):
+        one, two = (" ".join(f"{name}{i}x{k}" for k in range(40)) for name in "ab")
+        rows += [(i, one), (i, two), (i + 1, one + " more"), (i + 2, two + " more")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i + k, i) for i in range(0, 40, 4) for k in (0, 0, 1, 2)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(200, 260)]
