@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcat.llm import embeddings, language, ngram_join, packing, records, search, substrings, suffixes, tokens, urls
+from playcat.llm import collocations as phrases
+from playcat.llm import (
+    embeddings,
+    language,
+    ngram_join,
+    packing,
+    quality,
+    records,
+    search,
+    substrings,
+    suffixes,
+    tokens,
+    urls,
+)
 from playcat.session import checkpoint_dir, scratch_path
 
 
@@ -92,3 +105,13 @@ def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best documents for the whole text of every document whose id is divisible by 100."""
     docs = _table(spark, tables_dir, "documents")
     return search.search(docs, docs.where("doc_id % 100 = 0"), k=10)
+
+
+def judged_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document, and whether it is as usual in its language and source."""
+    return quality.judge_quality(_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return phrases.mine_collocations(_table(spark, tables_dir, "documents"))
