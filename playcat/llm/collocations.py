@@ -26,7 +26,7 @@ from playcat.llm.words import mix, slices
 from playcat.session import checkpoint_dir
 
 #: Text whose suffixes one task sorts, in bytes; some 60 bytes of memory for each word of six letters.
-PART_BYTES = 16_000_000
+PART_BYTES = 8_000_000
 #: Text from which a task makes suffixes at a time.
 SLICE_BYTES = 4_000_000
 #: Share of texts in which leading words are looked for that need splitting; no count depends on it.
@@ -162,24 +162,26 @@ def _count(longest: int, least: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists, pieces, used = [], [], []
-        known = 0
         for batch in batches:
-            for words, chose, columns in zip(*(batch.column(c).to_pylist() for c in ("words", "used", "columns")), strict=True):
-                data = np.frombuffer(words + b"\n", dtype=np.uint8)
+            for words, chose, columns in zip(batch.column("words"), batch.column("used"), batch.column("columns"), strict=True):
+                data = np.frombuffer(words.as_py() + b"\n", dtype=np.uint8)
                 ends = np.flatnonzero(data == ord("\n"))
                 lists.append(_binary(data[data != ord("\n")], np.diff(ends, prepend=-1) - 1))
-                used.append(np.frombuffer(chose, dtype=np.uint8))
-                wide = len(columns) // (len(chose) * (longest + 1)) == 4
-                own = np.frombuffer(columns, dtype=np.uint32 if wide else np.uint16).reshape(longest + 1, -1).astype(np.int32)
-                own[own > 0] += known
-                known += len(ends)
-                pieces.append(own)
+                used.append(np.frombuffer(chose.as_py(), dtype=np.uint8))
+                codes = columns.as_py()
+                wide = len(codes) == 4 * (longest + 1) * len(used[-1])
+                pieces.append(np.frombuffer(codes, dtype=np.uint32 if wide else np.uint16).reshape(longest + 1, -1))
         if not pieces:
             return
         words = pa.concat_arrays(lists).dictionary_encode()
-        same = np.append(0, words.indices.to_numpy() + 1).astype(np.int32)
-        columns = same[np.concatenate(pieces, axis=1)]
-        del pieces, lists
+        same = words.indices.to_numpy() + 1
+        columns = np.empty((longest + 1, sum(map(len, used))), dtype=np.int32)
+        known = filled = 0
+        for i, own in enumerate(pieces):
+            columns[:, filled : filled + own.shape[1]] = np.append(0, same[known : known + len(lists[i])])[own]
+            known, filled = known + len(lists[i]), filled + own.shape[1]
+            pieces[i] = None  # its memory is needed for the next
+        del lists
         names = words.dictionary
         found = list(equal_parts(columns, np.concatenate(used), least))
         for first in range(0, len(found), 10_000):
