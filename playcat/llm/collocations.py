@@ -31,6 +31,8 @@ PART_BYTES = 8_000_000
 SLICE_BYTES = 4_000_000
 #: Share of texts in which leading words are looked for that need splitting; no count depends on it.
 SAMPLED = 1 / 64
+#: Groups in which a language's phrases are ranked before all are.
+SHARES = 256
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -250,7 +252,13 @@ def mine_collocations(
     longer = candidates.where("size(w) > 2").select("lang", F.explode(within).alias("phrase"), "a")
     longer = longer.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     alone = scored.join(longer, ["lang", "phrase"], "left").where(f"longer is null or 100 * longer < {inside} * a")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = alone.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+
+    def first_of(rows: DataFrame, *groups) -> DataFrame:
+        best = Window.partitionBy(*groups).orderBy(*order)
+        return rows.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= top)
+
+    # A language's phrases are ranked in SHARES groups first, so that one task ranks only the best of each.
+    ranked = first_of(first_of(alone, "lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))), "lang")
     words = counts.where("phrase = ''").select("lang", "n")
     return ranked.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
