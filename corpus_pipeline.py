@@ -26,13 +26,19 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Of a group, one row stays: the first in the table of those with the smallest id. Rows that share an id but
     not their text are different documents. Those without an id stay, for nothing can tell which came first.
+
+    Rows are told by what they hold, for a table read twice may be cut into other partitions the second time.
     """
-    # A written table gives its rows the same numbers each time it is read.
-    rows = docs.withColumn("row", F.monotonically_increasing_id())
-    known = rows.where("doc_id is not null")
-    groups = ngram_join.near_duplicates(known, "row", n=5, per_cent=80).join(known.select("row", "doc_id"), "row")
-    first = groups.groupBy("component_id").agg(F.min_by("row", F.struct("doc_id", "row")).alias("row"))
-    return known.join(first, "row", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
+    checkpoint_dir(spark)
+    key = max(docs.columns, key=len) + "_key"  # no other column has this name
+    known = docs.where("doc_id is not null").withColumn(key, F.xxhash64("doc_id", "text"))
+    numbered = known.select("doc_id", F.col(key).alias("key"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    groups = ngram_join.near_duplicates(known, key, n=5, per_cent=80).select(F.col(key).alias("key"), "component_id").distinct()
+    first = numbered.join(groups, "key").groupBy("component_id").agg(F.min_by("key", F.struct("doc_id", "row")).alias("key"))
+    rows = numbered.groupBy("key").agg(F.count("*").alias("rows")).join(first, "key", "left_semi").checkpoint()
+    once = known.join(rows.where("rows = 1"), F.col(key) == F.col("key"), "left_semi")
+    repeated = known.join(rows.where("rows > 1"), F.col(key) == F.col("key"), "left_semi").dropDuplicates([key, "doc_id", "text"])
+    return once.union(repeated).drop(key).union(docs.where("doc_id is null"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
