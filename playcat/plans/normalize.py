@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcat.operators import normalize as N
-from playcat.session import checkpoint_dir, scratch_path, spread, utc_session
+from playcat.session import checkpoint_dir, spread, utc_session
 
 ENTITY_TABLES = ("albums", "artists", "songs")
 
@@ -54,13 +54,6 @@ def read_run(spark: SparkSession, output_root: str, table: str, run_id: str) ->
     return spark.read.parquet(f"{output_root}/{table}").where(F.col("run_id") == run_id).drop("run_id")
 
 
-def normalize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalize every landed document in ``tables_dir``; per file, the rows written."""
-    out = scratch_path(spark, "normalize")
-    manifest = run_normalize(read_landed(spark, f"{tables_dir}/playlist_docs.parquet"), out, "full")
-    return manifest.select("doc_id", "file_path", "albums", "artists", "songs")
-
-
 def normalize_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Album table of the landed documents in ``tables_dir``."""
     utc_session(spark)

@@ -9,7 +9,7 @@ committed (every write below is an action that fails the job on error):
    ``(doc_id, row_label)`` deciding each entity's name and URL;
 4. stage the catalog as one CSV file;
 5. load that file into the final table by full refresh;
-6. archive the consumed documents.
+6. move the consumed documents from the landing zone to the archive.
 
 The catalog's survivor rule depends only on the documents, not on when or
 how often messages were published, so running the job again gives the
@@ -25,11 +25,13 @@ from playcat.operators.conform import conform_messages
 from playcat.operators.dedup import keep_one
 from playcat.operators.numbering import number_within
 from playcat.plans.catalog import CATALOG_SQL_TEMPLATE
-from playcat.plans.normalize import read_landed, run_normalize
+from playcat.plans.landing import read_pending
+from playcat.plans.normalize import read_run, run_normalize
 from playcat.plans.publish import append_to_stored_topic, entity_messages, traced_messages
 from playcat.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
-from playcat.session import scratch_path, utc_session
+from playcat.session import utc_session
 from playcat.sources.csv import read_single_csv, write_single_csv
+from playcat.sources.files import move_files
 from playcat.sources.tables import refresh_table
 
 DATABASE = "playcat"
@@ -46,7 +48,7 @@ def catalog_of_published(stored_topic: DataFrame) -> DataFrame:
 
 
 def run_hourly(documents: DataFrame, root: str, run_id: str, table: str) -> DataFrame:
-    """Run every stage over ``documents`` under ``root``; return the refreshed final table."""
+    """Run every stage but the archiving over ``documents`` under ``root``; return the refreshed final table."""
     spark = documents.sparkSession
     utc_session(spark)
     root = root.rstrip("/")
@@ -63,22 +65,14 @@ def run_hourly(documents: DataFrame, root: str, run_id: str, table: str) -> Data
         F.col("NAME").alias("Name"),
         F.col("URL"),
     )
-    final = refresh_table(loaded, DATABASE, table, f"{root}/final")
-    (
-        documents.withColumn("run_id", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(f"{root}/archive")
-    )
-    return final
+    return refresh_table(loaded, DATABASE, table, f"{root}/final")
 
 
-def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The final table after one hourly run over the landed documents of ``tables_dir``."""
-    root = scratch_path(spark, "hourly")
-    table = "final_" + root.rsplit("-", 1)[-1]
-    return run_hourly(read_landed(spark, f"{tables_dir}/playlist_docs.parquet"), root, "hourly", table)
+def run_hourly_zone(spark: SparkSession, pending: str, archive: str, root: str, run_id: str, table: str) -> DataFrame:
+    """Run every stage over the documents waiting in the landing zone, and archive them once the table serves them."""
+    final = run_hourly(read_pending(spark, pending), root, run_id, table)
+    move_files(spark, read_run(spark, f"{root.rstrip('/')}/entities", "manifest", run_id), pending, archive)
+    return final
 
 
 # Reference SQL (DuckDB dialect) over a view ``playlist_docs``: the final table after a run.
