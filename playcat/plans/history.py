@@ -4,16 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playcat.plans.load import DATABASE, snapshot_entities, snapshot_order
 from playcat.sources.files import read_files
 from playcat.sources.tables import refresh_table
 
-HISTORY_SCHEMA = StructType.fromDDL(
-    "Source string, ID string, snapshot string, Name string, URL string, valid_from timestamp, valid_to timestamp"
-)
-
 
 def read_stage_zone(spark: SparkSession, zone: str) -> DataFrame:
     """Staged CSV files of a zone, each as one row of ``file_path``, ``written_at`` and ``content``."""
@@ -43,4 +38,5 @@ def versions(stage_files: DataFrame) -> DataFrame:
 
 def refresh_history(stage_files: DataFrame, table: str, root: str) -> DataFrame:
     """Replace the history table by the versions in these snapshots, and return it."""
-    return refresh_table(versions(stage_files), DATABASE, table, root, HISTORY_SCHEMA)
+    found = versions(stage_files)
+    return refresh_table(found, DATABASE, table, root, found.schema)
