@@ -9,6 +9,8 @@ never leaks into a text column as its JSON source.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,11 +88,28 @@ def as_string(value: Column) -> Column:
     return F.when(kind(value) == "string", F.try_variant_get(value, "$", "string"))
 
 
-def as_scalar_text(value: Column) -> Column:
-    """Text of a JSON string, number or boolean; null for null, objects and arrays."""
-    return F.when(
-        kind(value).isin("string", "integer", "number", "boolean"),
-        F.try_variant_get(value, "$", "string"),
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# The members before one that is looked for, as far as their values are no objects or arrays.
+_PLAIN_MEMBERS = r"^\s*\{(?:\s*" + _STRING + r"\s*:\s*(?:" + _STRING + r'|[^"{}\[\],\s]++)\s*,)*\s*'
+
+
+def number_source(text: Column, name: str) -> Column:
+    """A number as the text of a flat JSON object writes it, the last of repeated names; null where it is not found."""
+    number = F.regexp_extract(text, _PLAIN_MEMBERS + '"' + re.escape(name) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.nullif(number, F.lit(""))
+
+
+def member_text(v: Column, name: str, text: Column) -> Column:
+    """Text of a string, number or boolean member of the object ``v`` parsed from ``text``; null for other kinds.
+
+    VARIANT keeps a number's value and not its digits, which tell ids such as 1.50
+    and 1.5 apart, so they come from the text. Only numbers cost this second look.
+    """
+    value = member(v, name)
+    plain = F.try_variant_get(value, "$", "string")
+    kind_of = kind(value)
+    return F.when(kind_of.isin("string", "boolean"), plain).when(
+        kind_of.isin("integer", "number"), F.coalesce(number_source(text, name), plain)
     )
 
 

@@ -32,9 +32,9 @@ def space_trim(c: Column) -> Column:
     return F.btrim(c, F.lit(" "))
 
 
-def text_field(v: Column, name: str) -> Column:
+def text_field(v: Column, name: str, text: Column) -> Column:
     """A message field as text: strings as they are, numbers and booleans as their text."""
-    return space_trim(J.as_scalar_text(J.member(v, name)))
+    return space_trim(J.member_text(v, name, text))
 
 
 def _kind_struct(fields: dict[str, Column], kind: EntityKind) -> Column:
@@ -57,8 +57,8 @@ def message_kinds(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     """
     keep = POSITION_COLUMNS if keep is None else keep
     names = sorted({f for k in KINDS for f in (k.id_field, k.name_field, k.url_field)})
-    parsed = messages.select(*keep, message_object(F.col("value")).alias("_v"))
-    read = parsed.select(*keep, *[text_field(F.col("_v"), n).alias(f"_f{i}") for i, n in enumerate(names)])
+    parsed = messages.select(*keep, message_object(F.col("value")).alias("_v"), F.col("value").cast("string").alias("_t"))
+    read = parsed.select(*keep, *[text_field(F.col("_v"), n, F.col("_t")).alias(f"_f{i}") for i, n in enumerate(names)])
     fields = {n: F.col(f"_f{i}") for i, n in enumerate(names)}
     structs = F.array(*[_kind_struct(fields, k) for k in KINDS])
     kinds = F.coalesce(F.filter(structs, lambda s: s["ID"].isNotNull()), F.array().cast(KIND_ROWS_TYPE))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playcat.functions import json as J
 from playcat.functions.datetime import parse_instant, parse_release_date
+from playcat.functions.links import playlist_id_of_href
 from playcat.functions.rows import inline_rows
 
 DOCUMENT_SUFFIX = ".json"
@@ -115,17 +116,19 @@ def _song_rows(items: Column) -> Column:
 
 
 def document_entities(documents: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``file_path`` and its album, artist and song row arrays.
+    """Per document: ``doc_id``, ``file_path``, its playlist's id and its album, artist and song row arrays.
 
     Unusable payloads (not JSON, not an object, no ``items`` array) give
     empty arrays, so every document stays visible with zero rows.
     """
     doc = J.parse_json_object(F.col("payload"))
     items = F.coalesce(items_of(doc), F.array())
-    staged = documents.select("doc_id", "file_path", items.alias("_items"))
+    href = F.when(J.is_object(doc), J.as_string(J.member(doc, "href")))
+    staged = documents.select("doc_id", "file_path", playlist_id_of_href(href).alias("playlist_id"), items.alias("_items"))
     sorted_rows = staged.select(
         "doc_id",
         "file_path",
+        "playlist_id",
         F.array_sort(_album_rows(F.col("_items"))).alias("_albums"),
         F.array_sort(_credits(F.col("_items"))).alias("_artists"),
         _song_rows(F.col("_items")).alias("_songs"),
@@ -134,6 +137,7 @@ def document_entities(documents: DataFrame) -> DataFrame:
     return sorted_rows.select(
         "doc_id",
         "file_path",
+        "playlist_id",
         F.coalesce(_first_per_key(F.col("_albums"), "album_id"), empty).alias("albums"),
         F.coalesce(_first_per_key(F.col("_artists"), "artist_id"), empty).alias("artists"),
         F.coalesce(F.col("_songs"), empty).alias("songs"),

@@ -51,6 +51,7 @@ def duplicate_documents_of(documents: DataFrame) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated landings among the documents in ``tables_dir``."""
+    utc_session(spark)
     return duplicate_documents_of(read_landed(spark, f"{tables_dir}/playlist_docs.parquet"))
 
 

@@ -23,11 +23,6 @@ from playcat.operators.conform import message_object
 from playcat.session import spread, utc_session
 from playcat.sources.topic import read_topic
 
-# Largest registry the validation turns into expressions; a registry is a
-# schema, not data, so anything beyond this is a sign of a wrong input.
-MAX_REGISTERED_FIELDS = 10_000
-
-
 def kind_bit(kind_col: Column) -> Column:
     """Bit of a JSON kind in a kinds bitmask, in the sorted order of ``JSON_KINDS``."""
     expr = F.lit(0)
@@ -49,18 +44,22 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("entity_kind", "field_name", "field_type", "required")
 
 
-def registry_fields(registry: DataFrame) -> tuple[dict[str, set[str]], set[str]]:
-    """Field name to its registered types, and the names marked required, from a bounded registry."""
-    rows = registry.select("field_name", "field_type", "required").distinct().limit(MAX_REGISTERED_FIELDS + 1).collect()
-    if len(rows) > MAX_REGISTERED_FIELDS:
-        raise ValueError(f"the message schema registry holds more than {MAX_REGISTERED_FIELDS} fields")
-    types: dict[str, set[str]] = {}
-    required: set[str] = set()
-    for r in rows:
-        types.setdefault(r.field_name, set()).add(r.field_type)
-        if r.required:
-            required.add(r.field_name)
-    return types, required
+def registry_map(registry: DataFrame) -> DataFrame:
+    """One row and column: each registered field with its types and whether it is the id of a kind."""
+    fields = registry.groupBy("field_name").agg(
+        F.struct(F.collect_set("field_type").alias("types"), F.max("required").alias("required")).alias("field")
+    )
+    return fields.agg(F.map_from_entries(F.collect_list(F.struct("field_name", "field"))).alias("fields"))
+
+
+def _fits(value: Column, kind: Column, registered: Column) -> Column:
+    """Whether a value that is not null is of one registered type."""
+    return (
+        F.when(registered == "string", kind == "string")
+        .when(registered.isin("int", "bigint"), kind == "integer")
+        .when(registered == "timestamp", (kind == "string") & parse_instant(J.as_string(value)).isNotNull())
+        .otherwise(F.raise_error(F.concat(F.lit("unknown registered field type "), registered)).cast("boolean"))
+    )
 
 
 def validated(messages: DataFrame, registry: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -68,56 +67,38 @@ def validated(messages: DataFrame, registry: DataFrame, keep: list[str] | None =
 
     ``keep`` defaults to the message position: topic, partition and offset.
 
-    The value is parsed once; each registered field's JSON kind becomes its
-    own column, and the reason is decided from those columns, which keeps
-    every step small enough for generated code.
+    The value is parsed once. The registry reaches the messages as one value that
+    Spark reads when the query starts, whatever its size.
     """
     keep = keep or ["topic", "partition", "offset"]
-    types, required = registry_fields(registry)
-    fields = sorted(types)
     text = F.col("value").cast("string")
     parsed = messages.select(
         *keep,
         F.col("value").isNull().alias("is_null"),
         (F.is_valid_utf8(text) & J.parse_json(text).isNotNull() & J.is_single_json_value(text)).alias("is_json"),
         message_object(F.col("value")).alias("obj"),
-        F.json_object_keys(text).alias("keys"),
+        registry_map(registry).scalar().alias("registry"),
     )
-    kinds = parsed.select(
-        *keep, "is_null", "is_json", "obj", "keys",
-        *[J.kind(J.member(F.col("obj"), f)).alias(f"k{i}") for i, f in enumerate(fields)],
+    members = F.map_entries(F.try_variant_get("obj", "$", "map<string,variant>"))
+    described = F.transform(
+        members,
+        lambda m: F.struct(
+            m["value"].alias("value"), J.kind(m["value"]).alias("kind"), F.try_element_at(F.col("registry"), m["key"]).alias("field")
+        ),
     )
-    checks = []
-    for i, f in enumerate(fields):
-        k = F.col(f"k{i}")
-        for t in sorted(types[f]):
-            if t == "string":
-                ok = k == "string"
-            elif t in ("int", "bigint"):
-                ok = k == "integer"
-            elif t == "timestamp":
-                ok = (k == "string") & parse_instant(J.as_string(J.member(F.col("obj"), f))).isNotNull()
-            else:
-                raise ValueError(f"unknown registered field type {t!r}")
-            checks.append(F.coalesce(k.isNotNull() & (k != "null") & ~ok, F.lit(False)))
-    has_kind = F.lit(False)
-    for i, f in enumerate(fields):
-        if f in required:
-            has_kind = has_kind | F.coalesce(F.col(f"k{i}").isNotNull() & (F.col(f"k{i}") != "null"), F.lit(False))
-    bad_type = F.lit(False)
-    for c in checks:
-        bad_type = bad_type | c
-    registered = F.array(*[F.lit(n) for n in fields])
-    unknown = F.coalesce(F.size(F.array_except(F.col("keys"), registered)) > 0, F.lit(False))
+    judged = parsed.select(*keep, "is_null", "is_json", F.col("obj").isNull().alias("no_object"), described.alias("members"))
+    given = F.filter("members", lambda m: (m["kind"] != "null") & m["field"].isNotNull())
+    has_kind = F.exists(given, lambda m: m["field"]["required"])
+    bad_type = F.exists(given, lambda m: F.exists(m["field"]["types"], lambda t: ~F.coalesce(_fits(m["value"], m["kind"], t), F.lit(False))))
     reason = (
         F.when(F.col("is_null"), "null_value")
         .when(~F.col("is_json"), "not_json")
-        .when(F.col("obj").isNull(), "not_object")
+        .when(F.col("no_object"), "not_object")
         .when(~has_kind, "no_kind")
         .when(bad_type, "bad_type")
-        .when(unknown, "unknown_field")
+        .when(F.exists("members", lambda m: m["field"].isNull()), "unknown_field")
     )
-    return kinds.select(*keep, reason.isNull().alias("valid"), reason.alias("reason"))
+    return judged.select(*keep, reason.alias("reason")).select(*keep, F.col("reason").isNull().alias("valid"), "reason")
 
 
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,6 +127,7 @@ def field_profile(messages: DataFrame, registry: DataFrame) -> DataFrame:
 
 def message_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field profile of the stored topic dump in ``tables_dir`` against its schema registry."""
+    utc_session(spark)
     messages = read_topic(spark, f"{tables_dir}/topic_messages.parquet")
     return field_profile(messages, read_registry(spark, f"{tables_dir}/schema_fields.parquet"))
 

@@ -17,13 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from playcat.functions.datetime import format_utc
-from playcat.functions.links import playlist_id_of_href
 from playcat.operators.numbering import number_within
 from playcat.plans.normalize import normalized_entities, read_landed
 from playcat.session import scratch_path, utc_session
+from playcat.sources.files import exists
 from playcat.sources.topic import ENVELOPE_COLUMNS, read_topic
 from playcat.functions.rows import inline_rows
 
@@ -75,16 +74,13 @@ def entity_messages(documents: DataFrame) -> DataFrame:
     The three kinds are built from the per-document entity arrays in one
     pass, so the payloads are parsed once for all of them.
     """
-    keyed = documents.withColumn("_key", playlist_id_of_href(F.get_json_object("payload", "$.href")))
-    entities = normalized_entities(keyed.select("doc_id", "file_path", "payload")).join(
-        keyed.select("doc_id", "_key"), "doc_id"
-    )
+    entities = normalized_entities(documents).withColumnRenamed("playlist_id", "key")
     messages = F.concat(
         F.transform("albums", _album_message),
         F.transform("artists", _artist_message),
         F.transform("songs", _song_message),
     )
-    return inline_rows(entities.withColumnRenamed("_key", "key"), ["doc_id", "key"], messages, "entity").select(*MESSAGE_COLUMNS, "key")
+    return inline_rows(entities, ["doc_id", "key"], messages, "entity").select(*MESSAGE_COLUMNS, "key")
 
 
 def _headers(doc_id: Column, entity: Column, row_label: Column) -> Column:
@@ -95,11 +91,9 @@ def _headers(doc_id: Column, entity: Column, row_label: Column) -> Column:
 def _last_offsets(spark: SparkSession, path: str) -> DataFrame:
     """Last offset per partition of a stored topic; empty when the topic has no files yet."""
     schema = "partition int, last_offset bigint"
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return stored.groupBy("partition").agg(F.max("offset").alias("last_offset"))
+    return spark.read.parquet(path).groupBy("partition").agg(F.max("offset").alias("last_offset"))
 
 
 def append_to_stored_topic(messages: DataFrame, path: str, topic: str = ENTITY_TOPIC,

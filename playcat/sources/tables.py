@@ -21,28 +21,34 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def new_snapshot(root: str) -> str:
+    """A folder path for one snapshot of a table."""
+    return f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+
+
 def ensure_table(spark: SparkSession, database: str, table: str, root: str, schema: StructType = FINAL_TABLE_SCHEMA) -> str:
     """Create the namespace and an empty external Parquet table under ``root`` if missing."""
     name = f"`{database}`.`{table}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     if not spark.catalog.tableExists(f"{database}.{table}"):
-        empty = f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+        empty = new_snapshot(root)
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(empty)
         spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{empty}'")
     return name
 
 
 def refresh_table(
-    rows: DataFrame, database: str, table: str, root: str, schema: StructType = FINAL_TABLE_SCHEMA
+    rows: DataFrame, database: str, table: str, root: str, schema: StructType = FINAL_TABLE_SCHEMA, snapshot: str | None = None
 ) -> DataFrame:
     """Replace the table's rows with ``rows``: write a new snapshot folder, then repoint the table.
 
-    ``schema`` is the table's layout when the table does not exist yet.
+    ``schema`` is the table's layout when the table does not exist yet. A caller
+    that means to remove the snapshot later names it with ``new_snapshot``.
     """
     spark = rows.sparkSession
     name = ensure_table(spark, database, table, root, schema)
     target = spark.table(name).schema
-    snapshot = f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+    snapshot = snapshot or new_snapshot(root)
     rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in target.fields]).write.mode(
         "errorifexists"
     ).parquet(snapshot)

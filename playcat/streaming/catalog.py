@@ -9,11 +9,12 @@ one, and no watermark ever drops state. The state lives in the query's
 checkpoint, which Spark commits with the source offsets, so a restart
 resumes where it stopped and a replayed batch counts nothing twice.
 
-After each micro-batch the complete state is published as three full
-snapshots: the deduplicated entities, the numbered catalog and the run
+After each micro-batch the complete state is published as full snapshots of
+the tables asked for: the deduplicated entities, the numbered catalog, the run
 metrics. Each publish writes a new folder and only then repoints its
 table, so readers always see one whole snapshot, and a replayed batch
-publishes the same snapshot again.
+publishes the same snapshot again. The snapshot before stays for those still
+reading it; older ones of the same run are removed.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from playcat.plans.catalog import ARRIVAL_ORDER, EARLIEST_CATALOG_SQL
 from playcat.plans.monitoring import RUN_METRICS_SQL, metric_rows, metrics_of_counts
 from playcat.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
 from playcat.session import checkpoint_dir, scratch_path, utc_session
-from playcat.sources.tables import refresh_table
+from playcat.sources.files import remove_folder
+from playcat.sources.tables import new_snapshot, refresh_table
 from playcat.sources.topic import read_topic_stream
 
 DATABASE = "playcat_stream"
@@ -52,11 +54,12 @@ def entity_state(messages: DataFrame) -> DataFrame:
 
 
 class CatalogPublisher:
-    """Publishes entities, the numbered catalog and metrics from each complete state batch."""
+    """Publishes the tables of ``kinds`` (entities, catalog, metrics) from each complete state batch."""
 
-    def __init__(self, root: str, prefix: str):
+    def __init__(self, root: str, prefix: str, kinds: tuple[str, ...] = ("entities", "catalog", "metrics")):
         self.root = root.rstrip("/")
-        self.tables = {k: f"{prefix}_{k}" for k in ("entities", "catalog", "metrics")}
+        self.tables = {k: f"{prefix}_{k}" for k in kinds}
+        self.snapshots: dict[str, list[str]] = {k: [] for k in kinds}
 
     def __call__(self, state: DataFrame, batch_id: int) -> None:
         state = state.persist()
@@ -64,16 +67,25 @@ class CatalogPublisher:
             entities = state.where(F.col("SOURCE").isNotNull()).select(
                 "SOURCE", "ID", F.col("first.NAME").alias("NAME"), F.col("first.URL").alias("URL")
             )
-            checkpoint_dir(state.sparkSession)
-            catalog = number_within(entities, "SOURCE", ["NAME", "ID"]).select(*CATALOG_COLUMNS)
-            self._publish(entities, "entities", ENTITY_SCHEMA)
-            self._publish(catalog, "catalog", CATALOG_SCHEMA)
-            self._publish(metrics_of_counts(state.select("SOURCE", "ID", "n")), "metrics", METRICS_SCHEMA)
+            if "entities" in self.tables:
+                self._publish(entities, "entities", ENTITY_SCHEMA)
+            if "catalog" in self.tables:
+                checkpoint_dir(state.sparkSession)
+                catalog = number_within(entities, "SOURCE", ["NAME", "ID"]).select(*CATALOG_COLUMNS)
+                self._publish(catalog, "catalog", CATALOG_SCHEMA)
+            if "metrics" in self.tables:
+                self._publish(metrics_of_counts(state.select("SOURCE", "ID", "n")), "metrics", METRICS_SCHEMA)
         finally:
             state.unpersist()
 
     def _publish(self, rows: DataFrame, kind: str, schema: StructType) -> None:
-        refresh_table(rows, DATABASE, self.tables[kind], f"{self.root}/{kind}", schema)
+        root = f"{self.root}/{kind}"
+        snapshot = new_snapshot(root)
+        refresh_table(rows, DATABASE, self.tables[kind], root, schema, snapshot)
+        own = self.snapshots[kind]
+        own.append(snapshot)
+        while len(own) > 2:
+            remove_folder(rows.sparkSession, own.pop(0))
 
     def table(self, spark: SparkSession, kind: str) -> DataFrame:
         return spark.table(f"`{DATABASE}`.`{self.tables[kind]}`")
@@ -94,7 +106,8 @@ def start_catalog_stream(
 
 
 def run_stored_topic(spark: SparkSession, topic_dir: str, root: str, prefix: str, *, glob: str | None = None,
-                     max_files: int | None = None) -> CatalogPublisher:
+                     max_files: int | None = None,
+                     kinds: tuple[str, ...] = ("entities", "catalog", "metrics")) -> CatalogPublisher:
     """Process every file of a stored topic folder that has arrived, then stop; return the publisher.
 
     ``root`` holds the checkpoint and the published snapshots; running again
@@ -108,7 +121,7 @@ def run_stored_topic(spark: SparkSession, topic_dir: str, root: str, prefix: str
         options["maxFilesPerTrigger"] = str(max_files)
     sample = spark.read.options(**options).parquet(topic_dir)
     stream = read_topic_stream(spark, topic_dir, schema=sample.schema, options=options)
-    publisher = CatalogPublisher(root, prefix)
+    publisher = CatalogPublisher(root, prefix, kinds)
     start_catalog_stream(stream, publisher, f"{root.rstrip('/')}/checkpoint").awaitTermination()
     return publisher
 
@@ -116,7 +129,7 @@ def run_stored_topic(spark: SparkSession, topic_dir: str, root: str, prefix: str
 def _run_tables(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     root = scratch_path(spark, "stream-catalog")
     prefix = "run_" + root.rsplit("-", 1)[-1]
-    publisher = run_stored_topic(spark, tables_dir, root, prefix, glob="topic_messages.parquet")
+    publisher = run_stored_topic(spark, tables_dir, root, prefix, glob="topic_messages.parquet", kinds=(kind,))
     return publisher.table(spark, kind)
 
 

@@ -1,7 +1,7 @@
 """Splitting the message stream into usable messages and a quarantine.
 
-Each message is validated against the schema registry (read once when the
-stream starts) with the same single-pass labelling as the batch job; no
+Each message is validated against the schema registry (as it stands when the
+batch starts) with the same single-pass labelling as the batch job; no
 state is kept. Every micro-batch writes its valid messages onward and its
 invalid ones, with their reasons, to the quarantine, each into a folder
 for that batch id that is replaced as a whole. A batch replayed after a

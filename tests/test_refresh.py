@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import pytest
 
+from playcat.operators.normalize import select_documents
 from playcat.plans import refresh
+from playcat.plans.landing import read_pending
 from playcat.plans.normalize import read_landed
+from playcat.sources.files import write_files
 from tests.conftest import assert_same_rows, duck, rows_of
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_end_to_end_matches_sql(spark, data_root, sf):
-    got = refresh.end_to_end_refresh(spark, str(data_root / sf))
+def test_run_over_landed_files_matches_sql(spark, data_root, tmp_path, sf):
+    docs = select_documents(read_landed(spark, str(data_root / sf / "playlist_docs.parquet")))
+    pending, archive = str(tmp_path / "pending"), str(tmp_path / "archive")
+    write_files(docs.selectExpr("concat('raw_', doc_id, '.json') AS name", "payload AS content"), f"{pending}/at=1")
+    got = refresh.run_hourly_zone(spark, pending, archive, str(tmp_path / "flow"), "r1", f"final_{sf.replace('.', '_')}")
     assert_same_rows(got, duck(data_root / sf, ["playlist_docs"]).sql(refresh.END_TO_END_SQL))
+    assert read_pending(spark, pending).count() == 0
+    assert {r.doc_id for r in read_pending(spark, archive).collect()} == {r.doc_id for r in docs.collect()}
 
 
 def test_rerun_gives_the_same_table(spark, data_root, tmp_path):
