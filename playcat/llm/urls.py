@@ -1,9 +1,10 @@
 """Url rules, and a judgement by links for urls that no rule covers.
 
-Trust starts at hosts that rules allow as a whole and follows links; distrust starts at
-hosts that rules block as a whole and follows links backwards, for a page that links to a
-blocked host is suspect. Both are personalised PageRanks over links between
-hosts. All of it runs on DataFrame functions.
+Trust starts at hosts whose urls the rules allow and follows links, as a personalised
+PageRank. Distrust starts at hosts whose urls they block and follows links backwards: a
+host's distrust is how much of its own personalised PageRank ends on blocked hosts.
+So one such link among hundreds weighs little, and a site that mostly links to
+blocked hosts is blocked. All of it runs on DataFrame functions.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from playcat.session import checkpoint_dir
 DAMPING = 0.85
 #: Scores are passed on until a round adds no more than this share to any of them.
 TOLERANCE = 1e-6
-#: A host is blocked when its distrust is more than this many times its trust.
-DISTRUST_RATIO = 1.0
+#: A host is blocked if more than this share of the walks from it end on blocked hosts, and its distrust exceeds its trust.
+MOST_DISTRUST = 0.1
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -43,25 +44,42 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return links.where("source <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
+def _seeds(urls: DataFrame, fitting: DataFrame) -> DataFrame:
+    """Hosts where trust or distrust (``kind``) starts, with how much ``weight``, and whether a rule covers all their paths.
+
+    Where rules cover some paths only, the weight is the share of the host's known urls that they allow or block.
+    """
+    best = F.min_by("verdict", F.struct(-F.length("rule"), "rule", "verdict"))
+    whole = fitting.where("start in ('', '/')").groupBy("host").agg(best.alias("kind"))
+    known = urls.groupBy("host", F.col("best.verdict").alias("kind")).agg(F.count("*").alias("n"))
+    total = known.groupBy("host").agg(F.sum("n").alias("total"))
+    partly = known.where("kind is not null").join(total, "host").join(whole.select("host"), "host", "left_anti")
+    partly = partly.select("kind", "host", (F.col("n") / F.col("total")).alias("weight"), F.lit(False).alias("whole"))
+    return whole.select("kind", "host", F.lit(1.0).alias("weight"), F.lit(True).alias("whole")).union(partly)
+
+
 def _propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Trust and distrust (``kind``) of every host that any of it reaches; a host without links passes none on.
+    """Trust and distrust (``kind``) of every host that any of it reaches, and the part that it ``started`` with.
 
     The end is judged by each host's own score, not by a sum, so hosts any number of links away are reached.
     """
-    ways = links.select(F.lit("allow").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n").union(
-        links.select(F.lit("block"), "target", "source", "n")
+    total = links.groupBy("source").agg(F.sum("n").alias("total"))
+    shares = links.join(total, "source").withColumn("share", F.lit(DAMPING) * F.col("n") / F.col("total"))
+    ways = shares.select(F.lit("allow").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "share").union(
+        shares.select(F.lit("block"), "target", "source", "share")
     )
-    total = ways.groupBy("kind", "host").agg(F.sum("n").alias("total"))
-    ways = ways.join(total, ["kind", "host"]).select("kind", "host", "to", (F.lit(DAMPING) * F.col("n") / F.col("total")).alias("share"))
     ways = ways.checkpoint()
-    size = seeds.groupBy("kind").agg(F.count("*").alias("seeds"))
-    start = (F.lit(1 - DAMPING) / F.col("seeds")).alias("score")
-    scores = seeds.join(size, "kind").select("kind", "host", start).withColumn("added", F.col("score")).checkpoint()
+    # Trust is dealt out among its seeds; distrust is a share of each host's walks, so every seed has it in full.
+    size = seeds.groupBy("kind").agg(F.when(F.col("kind") == "allow", F.sum("weight")).otherwise(1.0).alias("size"))
+    start = (F.lit(1 - DAMPING) * F.col("weight") / F.col("size")).alias("score")
+    started = seeds.join(size, "kind").select("kind", "host", start, "whole").checkpoint()
+    scores = started.select("kind", "host", "score", F.col("score").alias("added"))
     while not scores.where(F.col("added") > TOLERANCE * F.col("score")).isEmpty():
         passed = scores.where("added > 0").join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("added") * F.col("share")).alias("score"))
         rows = scores.withColumn("added", F.lit(0.0)).union(passed.withColumn("added", F.col("score")))
         scores = rows.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("added").alias("added")).checkpoint()
-    return scores
+    own = started.where("not whole").select("kind", "host", F.col("score").alias("started"))
+    return scores.join(own, ["kind", "host"], "left").select("kind", "host", "score", F.coalesce("started", F.lit(0.0)).alias("started"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -70,8 +88,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and
     all subdomains if the url's path starts with the rule's; the longest one
     wins, and of equal ones the first in order of text. ``rule`` is its host and
-    path, or null where none fits: then a host with more distrust than trust is
-    blocked, and others are allowed. A null url, or one without ``://``, has an
+    path, or null where none fits: then the host's links decide, see MOST_DISTRUST.
+    What rules say of some of a host's paths counts for hosts linked with it, and not for
+    its other paths. A null url, or one without ``://``, has an
     empty host and path. Repeated rows and null ids are kept.
     """
     checkpoint_dir(pages.sparkSession)
@@ -83,23 +102,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     hosts = urls.where("host <> ''").select("host").union(links.select("target")).distinct()
     given = rules.select(F.col("host").alias("above"), F.col("path").alias("start"), "verdict").withColumn("rule", F.concat("above", "start"))
     fitting = hosts.select("host", F.explode(above).alias("above")).join(given, "above").checkpoint()
-    # A rule for some of a host's paths says nothing of the others, so only rules for all of them make a seed.
-    best = F.min_by("verdict", F.struct(-F.length("rule"), "rule", "verdict"))
-    seeds = fitting.where("start in ('', '/')").groupBy("host").agg(best.alias("kind"))
-    scores = _propagated(links, seeds).groupBy("host").agg(
-        *(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(name) for kind, name in (("allow", "trust"), ("block", "distrust")))
-    )
     longest = F.struct((-F.length("rule")).alias("size"), "rule", "start", "verdict")
     by_host = fitting.groupBy("host").agg(F.sort_array(F.collect_list(longest)).alias("rules"))
-    known = scores.join(by_host, "host", "full")
-    judged = urls.join(known, "host", "left").withColumn("best", F.get(F.filter("rules", lambda r: F.startswith("path", r["start"])), F.lit(0)))
-    trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
+    best = F.get(F.filter("rules", lambda r: F.startswith("path", r["start"])), F.lit(0))
+    ruled = urls.join(by_host, "host", "left").select("id", "host", "path", best.alias("best")).checkpoint()
+
+    def of(kind: str, value: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(value))), F.lit(0.0))
+
+    scores = _propagated(links, _seeds(ruled, fitting)).groupBy("host").agg(
+        of("allow", "score").alias("trust"), of("block", "score").alias("distrust"), of("block", "started").alias("started")
+    )
+    judged = ruled.join(scores, "host", "left")
+    trust, distrust, started = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust", "started"))
+    suspect = (distrust - started > MOST_DISTRUST * (1 - DAMPING)) & (distrust - started > trust)
     return judged.select(
         F.col("id").alias(id_col),
         "host",
         "path",
         F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.when(distrust > DISTRUST_RATIO * trust, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("best.verdict", F.when(suspect, "block").otherwise("allow")).alias("verdict"),
         trust.alias("trust"),
         distrust.alias("distrust"),
     )

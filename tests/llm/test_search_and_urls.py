@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from playcat.llm import search as search_module
@@ -98,3 +99,35 @@ def test_distrust_reaches_the_far_end_of_a_chain_and_settles_in_a_loop(spark):
     assert {i for i, r in found.items() if r.verdict == "block"} == {f"h{i + 1}.org" for i in range(12)}
     assert found["h12.org"].distrust == pytest.approx(0.15 * 0.85**12)
     assert found["a.com"].trust == pytest.approx(0.15 * 0.85 / (1 - 0.85**2), rel=1e-5)
+
+
+def test_one_link_among_many_does_not_block(spark):
+    rules = spark.createDataFrame([("net", "/", "block"), ("org", "/fr/", "allow")], "host string, path string, verdict string")
+    many = "".join(f'<a href="http://site{i}.com/">' for i in range(500)) + '<a href="http://php.net/">'
+    rows = [
+        (1, "http://busy.com/", many),
+        (2, "http://bad-friend.com/", '<a href="http://x.net/"><a href="http://y.net/"><a href="http://site1.com/">'),
+        (3, "http://half.org/fr/", '<a href="http://liked.com/">'),
+        (4, "http://half.org/de/", None),
+        (5, "http://liked.com/", None),
+    ]
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows, "page_id int, url string, html string"), rules).collect()}
+    assert [found[i].verdict for i in range(1, 6)] == ["allow", "block", "allow", "allow", "allow"]
+    assert found[5].trust > 0
+
+
+def test_scores_equal_the_solved_equations(spark):
+    rng = np.random.default_rng(2)
+    n = 30
+    counts = rng.integers(0, 4, (n, n)) * (rng.random((n, n)) < 0.15)
+    np.fill_diagonal(counts, 0)
+    rows = [(i, f"http://h{i}.com/", "".join(f'<a href="//h{j}.com/">' * int(counts[i, j]) for j in range(n))) for i in range(n)]
+    given = [("h0.com", "/", "allow"), ("h1.com", "/", "allow"), ("h2.com", "/", "block"), ("h3.com", "/", "block")]
+    rules = spark.createDataFrame(given, "host string, path string, verdict string")
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows, "page_id int, url string, html string"), rules).collect()}
+    walk = 0.85 * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    start = np.eye(n) * 0.15
+    trust = np.linalg.solve(np.eye(n) - walk.T, start[:2].mean(axis=0))
+    distrust = np.linalg.solve(np.eye(n) - walk, start[2:4].sum(axis=0))
+    assert [found[i].trust for i in range(n)] == pytest.approx(trust.tolist(), rel=1e-4)
+    assert [found[i].distrust for i in range(n)] == pytest.approx(distrust.tolist(), rel=1e-4)
