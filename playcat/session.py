@@ -42,6 +42,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/playcat-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let the shuffle files of each query go when it ends, so that disks hold those of one step, not of all.
+
+    For jobs of many steps whose later steps read checkpoints of the earlier ones. A
+    query run twice without one still works; it shuffles its data again.
+    """
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def utc_session(spark: SparkSession) -> SparkSession:
     """Read and render timestamps in UTC, as the landed data is stamped; of repeated JSON keys the last one counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
