@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from playcat.llm.graph import connected_components
 from playcat.llm.words import Words, mix, runs, words_of
-from playcat.session import checkpoint_dir
+from playcat.session import checkpoint_dir, free_shuffles
 
 #: Sets compared with their leader in one place.
 LED_SETS = 256
@@ -273,6 +273,7 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
+    free_shuffles(spark)
     base = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcat.llm.words import lowest, mix, prefix_hashes, slices
-from playcat.session import checkpoint_dir
+from playcat.session import checkpoint_dir, free_shuffles
 
 SEED = 16
 
@@ -175,6 +175,7 @@ def remove_shared_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     compared by 64-bit hashes within their bucket.
     """
     checkpoint_dir(docs.sparkSession)
+    free_shuffles(docs.sparkSession)
     base = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     samples = base.where("id is not null").mapInArrow(_samples(length), "sample bigint, id bigint")
     ends = {"low": F.expr("min(id) over (partition by sample)"), "high": F.expr("max(id) over (partition by sample)")}
