@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from playcat.session import checkpoint_dir
 
 
+#: Rows of a table of keys that are sent to every executor instead of moving the texts they are joined with.
+SMALL_ROWS = 1_000_000
+
+
+def small_side(keys: DataFrame) -> DataFrame:
+    """A checkpointed table of keys for a join with texts: broadcast if it has at most SMALL_ROWS rows, else shuffled."""
+    return F.broadcast(keys) if keys.count() <= SMALL_ROWS else keys
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Each linked node with its component: (``node``, ``component``), the component's smallest node.
 

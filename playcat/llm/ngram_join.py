@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcat.llm.graph import connected_components
+from playcat.llm.graph import connected_components, small_side
 from playcat.llm.words import Words, mix, runs, words_of
 from playcat.session import checkpoint_dir, free_shuffles
 
@@ -312,8 +312,8 @@ def near_duplicates(
     # One text stands for all equal sets; it is told by its hash too, for an id may come with several texts.
     holders = sets.where("n_shingles > 0").groupBy("set")
     holders = holders.agg(F.min("id").alias("id"), F.min_by("text_hash", "id").alias("text_hash"), F.first("n_shingles").alias("n_shingles"))
-    holders = holders.join(shared.select("set").distinct(), "set")
-    texts = base.join(holders, ["id", "text_hash"]).dropDuplicates(["set"]).select("set", "n_shingles", "text").checkpoint()
+    holders = holders.join(shared.select("set").distinct(), "set").checkpoint()
+    texts = base.join(small_side(holders), ["id", "text_hash"]).dropDuplicates(["set"]).select("set", "n_shingles", "text").checkpoint()
 
     links = _similar_to_leaders(_pairs_with_leaders(shared), texts, n, per_cent).checkpoint()
     # What links to one leader is connected, so the leader's name will do for their component.
