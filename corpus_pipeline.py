@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcat.llm import language, ngram_join, packing, substrings, tokens
+from playcat.llm.graph import small_side
 from playcat.llm.queries import tokenizer_file
 from playcat.session import checkpoint_dir, scratch_path
 
@@ -36,9 +37,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     groups = ngram_join.near_duplicates(known, key, n=5, per_cent=80).select(F.col(key).alias("key"), "component_id").distinct()
     first = numbered.join(groups, "key").groupBy("component_id").agg(F.min_by("key", F.struct("doc_id", "row")).alias("key"))
     rows = numbered.groupBy("key").agg(F.count("*").alias("rows")).join(first, "key", "left_semi").checkpoint()
-    once = known.join(rows.where("rows = 1"), F.col(key) == F.col("key"), "left_semi")
-    repeated = known.join(rows.where("rows > 1"), F.col(key) == F.col("key"), "left_semi").dropDuplicates([key, "doc_id", "text"])
-    return once.union(repeated).drop(key).union(docs.where("doc_id is null"))
+    chosen = rows.select(F.col("key").alias(key), F.col("rows").alias(f"{key}_rows"))
+    chosen = known.join(small_side(chosen), key).select(*docs.columns, key, f"{key}_rows")
+    repeated = chosen.where(f"`{key}_rows` > 1").dropDuplicates([key, "doc_id", "text"])
+    kept = chosen.where(f"`{key}_rows` = 1").union(repeated)
+    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
