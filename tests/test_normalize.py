@@ -5,13 +5,19 @@ from __future__ import annotations
 import pytest
 
 from playcat.plans import normalize as nz
+from playcat.session import scratch_path
 from tests.conftest import assert_same_rows, duck
 
+def manifest(spark, tables_dir):
+    """Rows that a run over all landed documents wrote, by file."""
+    return nz.run_normalize(nz.read_landed(spark, f"{tables_dir}/playlist_docs.parquet"), scratch_path(spark, "normalize"), "full")
+
+
 CASES = [
     (nz.normalize_albums, nz.NORMALIZED_ALBUMS_SQL),
     (nz.normalize_artists, nz.NORMALIZED_ARTISTS_SQL),
     (nz.normalize_songs, nz.NORMALIZED_SONGS_SQL),
-    (nz.normalize_documents, nz.DOCUMENT_COUNTS_SQL),
+    (manifest, nz.DOCUMENT_COUNTS_SQL),
 ]
 
 

@@ -52,7 +52,7 @@ def test_a_late_file_is_loaded(spark, tmp_path):
         stage.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(str(tmp_path / "stage"))
         new = max((tmp_path / "stage").glob("*.parquet"), key=lambda p: p.stat().st_mtime_ns)
         os.utime(new, (time.time() - days_ago * 86400,) * 2)
-        loader = run_incremental_load(spark, str(tmp_path / "stage"), str(tmp_path / "out"))
+        loader = run_incremental_load(spark, str(tmp_path / "stage"), str(tmp_path / "out"), "playcat", "late")
         assert loader.rows(spark).count() == i + 1
 
 
