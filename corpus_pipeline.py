@@ -16,7 +16,10 @@ from playcat.session import checkpoint_dir, scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labels teach, labelled with it; texts without a letter go."""
+    """Documents in a language that the labels teach, labelled with it.
+
+    Texts that are null or without a letter go. Without any label no language is known, so all documents go.
+    """
     found = language.identify_language(docs, language.train(docs))
     kept = found.where(F.col("lang_pred") != language.UNKNOWN)
     return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
