@@ -13,14 +13,16 @@ set is compared with one leader of each group; what links is one component from
 then on. A group of thousands of near copies so costs about as many comparisons as
 it has members. What is left apart is dealt into blocks of bounded size, and a
 set is held against another block only where that block has as many of its
-signatures as similar sets share, so no table of pairs of sets is made.
+signatures as similar sets share, so no table of pairs of sets is made. Sketches
+of 64 bytes meet first: two sets differ in no fewer n-grams than their sketches do
+in bits. Texts move only to blocks where the sketches leave a link open.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise
 from math import floor
 
 import numpy as np
@@ -35,8 +37,10 @@ from playcat.session import checkpoint_dir, free_shuffles
 #: Sets compared with their leader in one place.
 LED_SETS = 256
 #: Sets and n-grams in a block; two blocks are compared in one place.
-BLOCK = 256
+BLOCK = 1024
 BLOCK_NGRAMS = 1_000_000
+#: Bits in the sketch of a set.
+SKETCH_BITS = 512
 #: N-grams counted at once when the sets of two blocks are compared.
 COLUMNS = 4096
 #: Sets that differ in no more n-grams than this use one group and larger choices of parts.
@@ -214,6 +218,60 @@ def links_within(names: np.ndarray, sets: list[np.ndarray], per_cent: int) -> tu
     return names[first != own], names[first[first != own]]
 
 
+def sketches(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
+    """One row of bytes for each set; a bit tells whether the n-grams that fall on it are odd in number."""
+    at, n = np.unique(row * SKETCH_BITS + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64), return_counts=True)
+    at = at[n % 2 == 1]
+    found = np.zeros(rows * SKETCH_BITS // 8, dtype=np.uint8)
+    np.add.at(found, at // 8, (128 >> at % 8).astype(np.uint8))
+    return found.reshape(rows, -1)
+
+
+def may_link(sketch: np.ndarray, size: np.ndarray, component: np.ndarray, per_cent: int) -> np.ndarray:
+    """Which sets may be similar to one of another component, by the bits in which their sketches differ."""
+    signs = np.unpackbits(sketch, axis=1).astype(np.float32) * 2 - 1
+    differ = (SKETCH_BITS - signs @ signs.T) / 2
+    near = (100 + per_cent) * differ <= (100 - per_cent) * (size[:, None] + size)
+    return (near & (component[:, None] != component)).any(axis=1)
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one place after another, from batches in the order of their places."""
+    parts: list[pa.RecordBatch] = []
+    for batch in batches:
+        place = batch.column("place").to_numpy()
+        for a, b in pairwise([*np.flatnonzero(np.append(True, place[1:] != place[:-1])[: len(place)]).tolist(), len(place)]):
+            if parts and parts[0].column("place")[0].as_py() != place[a]:
+                yield pa.Table.from_batches(parts)
+                parts = []
+            parts.append(batch.slice(a, b - a))
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
+def _where_sketches_meet(met: DataFrame, texts: DataFrame, components: DataFrame, n: int, per_cent: int) -> DataFrame:
+    """The rows (place, set) of ``met`` whose set may be similar to one of another component in the same place."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column("text"), lower=True):
+                found = sketches(*shingle_sets(words, n), words.rows)
+                own = batch.slice(words.first_row, words.rows)
+                yield pa.record_batch(
+                    {"set": own.column("set"), "n_shingles": own.column("n_shingles"), "sketch": pa.array([x.tobytes() for x in found], pa.binary())}
+                )
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _places(batches):
+            bits = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint8).reshape(rows.num_rows, -1)
+            keep = may_link(bits, rows.column("n_shingles").to_numpy(), rows.column("component").to_numpy(), per_cent)
+            yield from rows.select(["place", "set"]).filter(pa.array(keep)).to_batches()
+
+    known = texts.mapInArrow(sketch, "set bigint, n_shingles bigint, sketch binary").join(components, "set").checkpoint()
+    placed = met.join(known, "set").repartition("place").sortWithinPartitions("place")
+    return placed.mapInArrow(sift, "place bigint, set bigint").checkpoint()
+
+
 def _similar_in_blocks(open_sets: DataFrame, texts: DataFrame, n: int, per_cent: int) -> DataFrame:
     """Links (a, b) among sets that share a signature and lie in different components.
 
@@ -229,15 +287,16 @@ def _similar_in_blocks(open_sets: DataFrame, texts: DataFrame, n: int, per_cent:
     homes = homes.join(large, ["home", "component"]).withColumn("home", F.expr("xxhash64(home, if(large, component, null))"))
     parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_NGRAMS))
     blocks = homes.join(homes.groupBy("home").agg(parts.alias("parts")), "home")
-    blocks = blocks.select("set", F.xxhash64("home", F.pmod(F.xxhash64("set"), "parts")).alias("block")).checkpoint()
+    blocks = blocks.select("set", "component", F.xxhash64("home", F.pmod(F.xxhash64("set"), "parts")).alias("block")).checkpoint()
 
     # A set goes where another block holds, in other components, as many of its signatures as similar sets share.
-    held = open_sets.join(blocks, "set")
+    held = open_sets.join(blocks.drop("component"), "set")
     others = held.groupBy("signature", F.col("block").alias("other")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
     met = held.join(others, "signature").where("low <> component or high <> component").groupBy("set", "block", "other")
     met = met.agg(F.count("*").alias("n"), _least_shared().alias("least")).where("n >= least")
     place = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    rows = met.select(place.alias("place"), "set").join(texts, "set").select("place", "set", "text")
+    near = _where_sketches_meet(met.select(place.alias("place"), "set"), texts, blocks.drop("block"), n, per_cent)
+    rows = near.join(texts, "set").select("place", "set", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, names, sets = None, [], []

@@ -3,8 +3,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
+from playcat.llm import ngram_join
 from playcat.llm.graph import connected_components
 from playcat.llm.ngram_join import near_duplicates
 
@@ -77,3 +79,20 @@ def test_components_of_chains_stars_and_loops(spark):
     links = spark.createDataFrame([*chain, *star, (7, 7), (300, 301), (301, 302), (302, 300)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {i: 5 for i in [5, *range(200, 260)]} | {i: 300 for i in (300, 301, 302)}
+
+
+def test_sketches_never_part_similar_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 60, 900, 4000):
+        first = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        for changed in (0, size // 12, size // 9, size // 2):
+            second = np.append(first[changed:], rng.integers(0, 1 << 63, changed, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
+            row = np.repeat([0, 1], size)
+            bits = ngram_join.sketches(row, np.append(first, second), 3)
+            sizes = np.array([size, size])
+            both = size - changed
+            found = ngram_join.may_link(bits[:2], sizes, np.array([1, 2]), 80).all().item()
+            assert found or 100 * both < 80 * (2 * size - both)
+            if size in (60, 900) and changed == size // 2:
+                assert not found
+            assert not ngram_join.may_link(bits[:2], sizes, np.array([1, 1]), 80).any()
