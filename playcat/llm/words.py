@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 
 SLICE_BYTES = 1_000_000
 
@@ -51,6 +52,25 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of each word: no two words of up to eight bytes share one; SipHash tells longer words apart.
+
+    A running hash modulo 2^64 would be cheaper for long words, but texts can be made that break it.
+    """
+    size = end - start
+    at = np.ndarray(len(data), dtype="<u8", buffer=data.tobytes() + bytes(8), strides=(1,))[start]
+    spare = np.uint64(8) * (8 - np.minimum(size, 8)).astype(np.uint64)
+    hashed = mix(at << spare >> spare)
+    # A zero byte at a word's end would be lost among those that fill it up.
+    long = np.flatnonzero((size > 8) | (data[end - 1] == 0))
+    if len(long):
+        text = data.tobytes()
+        found = np.empty(len(long), dtype=object)
+        found[:] = [text[a:b] for a, b in zip(start[long].tolist(), end[long].tolist(), strict=True)]
+        hashed[long] = hash_array(found, categorize=False)
+    return hashed
+
+
 @dataclass
 class Words:
     """The words of some consecutive rows of a text column."""
@@ -116,9 +136,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         inside = ~_IS_SPACE[data]
         edge = np.flatnonzero(np.diff(inside, prepend=False))  # the last byte is a space, so edges come in pairs
         start, end = edge[::2], edge[1::2]
-        total, down = _totals(data)
-        hashed = mix((total[end] - total[start]) * down[start])
-        yield Words(first, data, row_start, start, end, np.searchsorted(start, row_start), hashed)
+        yield Words(first, data, row_start, start, end, np.searchsorted(start, row_start), _word_hashes(data, start, end))
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -33,3 +33,12 @@ def invented_docs():
         texts.append(" ".join(copy))
     texts.append(" ".join(words(5000)))
     return [(i, text) for i, text in enumerate(texts)]
+
+
+@pytest.fixture
+def confusable_words():
+    """Invented words that every polynomial hash modulo 2^64 confuses: Thue-Morse sequences of two letters."""
+    one, two = "a", "b"
+    for _ in range(11):
+        one, two = one + two, two + one
+    return [one, two]

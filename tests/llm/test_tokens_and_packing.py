@@ -119,3 +119,12 @@ def test_damage_is_noticed():
     for at in range(len(data)):
         with pytest.raises(ValueError):
             unframe(data[:at] + bytes([data[at] ^ 1]) + data[at + 1 :], 0)
+
+
+def test_confusable_words_keep_their_own_ids(spark, confusable_words, tokenizer_file):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    docs = spark.createDataFrame(list(enumerate(confusable_words)), "doc_id int, text string").coalesce(1)
+    found = {r.doc_id: r.ids for r in encode_texts(docs, tokenizer_file).collect()}
+    assert found == {i: tokenizer.encode(w, add_special_tokens=False).ids for i, w in enumerate(confusable_words)}
