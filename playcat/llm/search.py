@@ -2,11 +2,11 @@
 
 Each shard indexes its documents and answers every query with its own best ones;
 weights come from counts over all documents, so the shards' answers merge into
-the exact result. A query adds up the postings of its weightiest terms first.
-Once the terms left cannot lift an unseen document over the best ones so far,
-their long postings are not read: the largest weight in each block of documents
-bounds what they could add, and only documents that can still win are scored in
-full.
+the exact result. Within a shard, block-max WAND finds a query's best documents:
+the largest weights of its terms in each small block of documents bound what the
+block can score. A pivot walks through the blocks in document order, passes over
+all whose bound is below the worst of the best documents so far, and scores the
+others in full.
 """
 
 from __future__ import annotations
@@ -24,7 +24,11 @@ from playcat.session import checkpoint_dir
 
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 10_000
-BLOCK = 64
+#: Documents in a block; each term's largest weight in a block is kept.
+BLOCK = 4
+#: Blocks scored before the walk, and at most at once during it.
+FIRST_BLOCKS = 50
+STEP_BLOCKS = 512
 
 
 def _terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -39,56 +43,55 @@ def _terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
         yield words.first_row, words.rows, row[first], value[first], np.diff(first, append=len(row)), words.counts
 
 
+def spans(edge: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places in the chosen spans between edges, and for each the number of its span in the choice."""
+    size = edge[of + 1] - edge[of]
+    return np.repeat(edge[of] - np.cumsum(size) + size, size) + np.arange(size.sum()), np.repeat(np.arange(len(of)), size)
+
+
 class Shard:
     """Inverted index of some documents; weights lack only the terms' rarity."""
 
     def __init__(self, ids: np.ndarray, row: np.ndarray, term: np.ndarray, count: np.ndarray, length: np.ndarray, mean: float) -> None:
-        self.ids = ids
-        weight = count * (K1 + 1) / (count + K1 * (1 - B + B * length[row] / mean))
-        self.doc_edge = np.searchsorted(row, np.arange(len(ids) + 1))  # postings by document
+        self.ids, self.blocks = ids, -(-len(ids) // BLOCK)
         self.terms, of = np.unique(term, return_inverse=True)
-        self.doc_term = of.astype(np.int32)
-        self.doc_weight = weight
-        order = np.argsort(self.doc_term, kind="stable")
-        self.row, self.weight = row[order].astype(np.int32), weight[order]
-        self.edge = np.searchsorted(self.doc_term[order], np.arange(len(self.terms) + 1))
-        block = self.doc_term[order].astype(np.int64) * (len(ids) // BLOCK + 1) + self.row // BLOCK
-        first = np.flatnonzero(np.diff(block, prepend=-1))
-        self.block, self.block_max = self.row[first] // BLOCK, np.maximum.reduceat(self.weight, first) if len(first) else self.weight
-        self.block_edge = np.searchsorted(first, self.edge)
-        self.most = np.maximum.reduceat(self.weight, self.edge[:-1]) if len(self.terms) else self.weight
-
-    def _gather(self, edge: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        size = edge[terms + 1] - edge[terms]
-        at = np.repeat(edge[terms] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return at, np.repeat(np.arange(len(terms)), size)
+        order = np.argsort(of, kind="stable")  # postings by term, then document
+        self.row = row[order].astype(np.int32)
+        self.weight = (count * (K1 + 1) / (count + K1 * (1 - B + B * length[row] / mean)))[order]
+        place = of[order] * self.blocks + self.row // BLOCK
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        self.block, self.first = self.row[first] // BLOCK, np.append(first, len(place))
+        self.most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        self.edge = np.searchsorted(place[first], np.arange(len(self.terms) + 1) * self.blocks)
 
     def best(self, terms: np.ndarray, rarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best documents that hold any of the terms; ties go to the smaller id."""
         at = np.searchsorted(self.terms, terms)
         at[at == len(self.terms)] = 0
         here = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), dtype=bool)
-        at, rarity = at[here], rarity[here]
-        order = np.argsort(-self.most[at] * rarity, kind="stable")
-        at, rarity = at[order], rarity[order]
-        left = np.append(np.cumsum((self.most[at] * rarity)[::-1])[::-1], 0)
-        score, done, least = np.zeros(len(self.ids)), 0, 0.0
-        while done < len(at) and left[done] >= least:
-            part = slice(done, done + max(8, done))
-            done = min(len(at), part.stop)
-            post, of = self._gather(self.edge, at[part])
-            score += np.bincount(self.row[post], self.weight[post] * rarity[part][of], len(score))
-            if len(score) > k:
-                least = np.partition(score, -k)[-k] * (1 - 1e-9)
-        post, of = self._gather(self.block_edge, at[done:])
-        more = np.bincount(self.block[post], self.block_max[post] * rarity[done:][of], len(self.ids) // BLOCK + 1)
-        able = np.flatnonzero((score > 0) & (score + np.repeat(more, BLOCK)[: len(score)] >= least))
-        factor = np.zeros(len(self.terms))
-        factor[at] = rarity
-        post, of = self._gather(self.doc_edge, able)
-        exact = np.bincount(of, self.doc_weight[post] * factor[self.doc_term[post]], len(able))
-        top = np.lexsort((self.ids[able], -exact))[:k]
-        return self.ids[able][top], exact[top]
+        part, of = spans(self.edge, at[here])  # the parts of the terms' lists, a block each
+        block, factor = self.block[part], rarity[here][of]
+        bound = np.bincount(block, self.most[part] * factor, self.blocks) * (1 + 1e-9)
+        ids, score = self.ids[:0], np.zeros(0)
+
+        # The blocks that promise most give a first threshold; the walk passes them over.
+        able = np.argpartition(-bound, FIRST_BLOCKS)[:FIRST_BLOCKS] if self.blocks > FIRST_BLOCKS else np.arange(self.blocks)
+        pivot = 0
+        while len(able):
+            chosen = np.zeros(self.blocks, dtype=bool)
+            chosen[able] = True
+            bound[able] = 0
+            read = np.flatnonzero(chosen[block])
+            post, of = spans(self.first, part[read])
+            total = np.bincount(self.row[post], self.weight[post] * factor[read][of], len(self.ids))
+            found = np.flatnonzero(total)
+            ids, score = np.append(ids, self.ids[found]), np.append(score, total[found])
+            top = np.lexsort((ids, -score))[:k]
+            ids, score = ids[top], score[top]
+            least = score[-1] if len(score) == k else 0.0
+            able = pivot + np.flatnonzero((bound[pivot:] >= least) & (bound[pivot:] > 0))[:STEP_BLOCKS]
+            pivot = able[-1] + 1 if len(able) else pivot
+        return ids, score
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -162,7 +165,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
                         }
                     )
 
-    both = placed.unionByName(everywhere).repartition(shards, "shard").sortWithinPartitions("shard", F.col("terms").isNotNull())
+    both = placed.unionByName(everywhere).repartitionById(shards, "shard").sortWithinPartitions("shard", F.col("terms").isNotNull())
     found = both.mapInArrow(answer, "query_id bigint, doc_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

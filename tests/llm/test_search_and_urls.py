@@ -16,7 +16,9 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 def test_best_documents_match_a_score_of_all(spark, invented_docs, monkeypatch):
     monkeypatch.setattr(search_module, "SHARD_DOCUMENTS", 20)
-    monkeypatch.setattr(search_module, "BLOCK", 4)
+    monkeypatch.setattr(search_module, "BLOCK", 2)
+    monkeypatch.setattr(search_module, "FIRST_BLOCKS", 1)
+    monkeypatch.setattr(search_module, "STEP_BLOCKS", 1)
     docs = spark.createDataFrame([*invented_docs, (None, "w1 w2")], "doc_id bigint, text string").repartition(3)
     queries = docs.where("doc_id % 4 = 0")
     words = {i: Counter(WORD.findall((t or "").lower().replace("É", "É"))) for i, t in invented_docs}
