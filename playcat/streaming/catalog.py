@@ -31,7 +31,7 @@ from playcat.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
 from playcat.session import checkpoint_dir, scratch_path, utc_session
 from playcat.sources.files import remove_folder
 from playcat.sources.tables import new_snapshot, refresh_table
-from playcat.sources.topic import read_topic_stream
+from playcat.sources.topic import read_topic_stream, stored_topic
 
 DATABASE = "playcat_stream"
 ENTITY_SCHEMA = StructType([StructField(c, StringType(), True) for c in ("SOURCE", "ID", "NAME", "URL")])
@@ -129,7 +129,7 @@ def run_stored_topic(spark: SparkSession, topic_dir: str, root: str, prefix: str
 def _run_tables(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     root = scratch_path(spark, "stream-catalog")
     prefix = "run_" + root.rsplit("-", 1)[-1]
-    publisher = run_stored_topic(spark, tables_dir, root, prefix, glob="topic_messages.parquet", kinds=(kind,))
+    publisher = run_stored_topic(spark, stored_topic(tables_dir), root, prefix, kinds=(kind,))
     return publisher.table(spark, kind)
 
 
