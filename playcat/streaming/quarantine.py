@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playcat.plans.governance import VALIDATE_MESSAGES_SQL, read_registry, validated
 from playcat.session import scratch_path, utc_session
-from playcat.sources.topic import ENVELOPE_COLUMNS, read_topic_stream
+from playcat.sources.topic import ENVELOPE_COLUMNS, read_topic_stream, stored_topic
 
 QUARANTINE_SCHEMA = "topic string, partition int, `offset` bigint, valid boolean, reason string, batch_id bigint"
 
@@ -85,7 +85,7 @@ def stream_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     """Quarantine after streaming the stored topic dump in ``tables_dir`` past its schema registry."""
     registry = read_registry(spark, f"{tables_dir}/schema_fields.parquet")
     root = scratch_path(spark, "stream-quarantine")
-    path = run_quarantine(spark, tables_dir, registry, root, glob="topic_messages.parquet")
+    path = run_quarantine(spark, stored_topic(tables_dir), registry, root)
     return read_quarantine(spark, path)
 
 

@@ -81,3 +81,11 @@ def test_stream_quarantine_matches_batch(spark, data_root, tmp_path, sf):
 def test_stream_takes_a_topic_of_several_files(spark, data_root, tmp_path, query, sql):
     _split_topic(data_root / "sf0.001" / "topic_messages.parquet", tmp_path / "topic_messages.parquet")
     assert_same_rows(query(spark, str(tmp_path)), duck(data_root / "sf0.001", ["topic_messages"]).sql(sql))
+
+
+def test_quarantine_takes_a_topic_of_several_files(spark, data_root, tmp_path):
+    source = data_root / "sf0.001"
+    _split_topic(source / "topic_messages.parquet", tmp_path / "topic_messages.parquet")
+    pq.write_table(pq.read_table(source / "schema_fields.parquet"), tmp_path / "schema_fields.parquet")
+    expected = duck(source, ["topic_messages", "schema_fields"]).sql(squar.STREAM_QUARANTINE_SQL)
+    assert_same_rows(squar.stream_message_quarantine(spark, str(tmp_path)), expected)
