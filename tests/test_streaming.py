@@ -77,7 +77,7 @@ def test_stream_quarantine_matches_batch(spark, data_root, tmp_path, sf):
     assert valid.count() == con.sql(f"SELECT count(*) FROM ({gov.VALIDATE_MESSAGES_SQL}) WHERE valid").fetchall()[0][0]
 
 
-@pytest.mark.parametrize("query, sql", [(scat.stream_catalog, scat.STREAM_CATALOG_SQL), (scat.stream_dedup, scat.STREAM_ENTITIES_SQL)])
+@pytest.mark.parametrize("query, sql", [(scat.stream_catalog, scat.STREAM_CATALOG_SQL), (scat.stream_dedup, scat.STREAM_ENTITIES_SQL), (scat.stream_run_metrics, scat.STREAM_METRICS_SQL)])
 def test_stream_takes_a_topic_of_several_files(spark, data_root, tmp_path, query, sql):
     _split_topic(data_root / "sf0.001" / "topic_messages.parquet", tmp_path / "topic_messages.parquet")
     assert_same_rows(query(spark, str(tmp_path)), duck(data_root / "sf0.001", ["topic_messages"]).sql(sql))
