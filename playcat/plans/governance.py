@@ -12,8 +12,9 @@ row costs one small partial row per task before the shuffle.
 from __future__ import annotations
 
 import json
+from collections import Counter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ from playcat.operators.conform import message_object
 from playcat.session import spread, utc_session
 from playcat.sources.topic import read_topic
 
+#: Payload bytes that one Python worker holds at a time.
+BATCH_BYTES = 16 << 20
+
+
 def kind_bit(kind_col: Column) -> Column:
     """Bit of a JSON kind in a kinds bitmask, in the sorted order of ``JSON_KINDS``."""
     expr = F.lit(0)
@@ -172,27 +177,26 @@ def document_paths(text: str) -> dict[str, int] | None:
 
 
 def _paths_of_batches(batches):
-    for pdf in batches:
-        paths, masks = [], []
-        for text in pdf["payload"]:
-            if text is None:
-                continue
-            found = document_paths(text)
-            if found:
-                paths.extend(found.keys())
-                masks.extend(found.values())
-        yield pd.DataFrame({"path": paths, "mask": pd.Series(masks, dtype="int64")})
+    for batch in batches:
+        docs, masks = Counter(), Counter()
+        for text in batch.column("payload"):
+            for path, mask in (document_paths(text.as_py()) or {}).items() if text.is_valid else ():
+                docs[path] += 1
+                masks[path] |= mask
+        columns = [pa.array(list(docs), pa.string()), pa.array(masks.values(), pa.int64()), pa.array(docs.values(), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["path", "mask", "docs"])
 
 
 def payload_structure(docs: DataFrame) -> DataFrame:
     """Per JSON path over all payloads: the sorted JSON kinds seen there and how many payloads use it.
 
-    Each payload is parsed once in an Arrow batch and yields one row per
-    distinct path it holds, so ``docs`` is a plain count; the per-path
-    aggregation then combines map-side before its shuffle.
+    Each payload is parsed once, and each Arrow batch yields one row per
+    distinct path in it. A batch holds a bounded number of bytes, not of
+    payloads, for these can be large.
     """
-    per_doc = docs.select("payload").mapInPandas(_paths_of_batches, "path string, mask bigint")
-    return per_doc.groupBy("path").agg(F.count(F.lit(1)).alias("docs"), F.bit_or("mask").alias("mask")).select(
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    found = docs.select("payload").mapInArrow(_paths_of_batches, "path string, mask bigint, docs bigint")
+    return found.groupBy("path").agg(F.sum("docs").alias("docs"), F.bit_or("mask").alias("mask")).select(
         "path", kinds_of_mask(F.col("mask")).alias("kinds"), "docs"
     )
 

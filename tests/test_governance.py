@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from playcat.functions import json as J
@@ -74,3 +75,10 @@ def test_document_paths_of_nested_arrays():
     }
     assert gov.document_paths('{"a": 1} x') is None
     assert gov.document_paths("NaN") is None
+
+
+def test_a_batch_of_payloads_gives_one_row_for_each_path():
+    batch = pa.record_batch({"payload": ['{"a": 1}', '{"a": "x"}', None, "no json"]})
+    (found,) = gov._paths_of_batches([batch])
+    integer, string, obj = (1 << J.JSON_KINDS.index(k) for k in ("integer", "string", "object"))
+    assert sorted(map(tuple, (r.values() for r in found.to_pylist()))) == [("$", obj, 2), ("$.a", integer | string, 2)]
