@@ -69,12 +69,17 @@ def _song_message(s: Column) -> Column:
 
 
 def entity_messages(documents: DataFrame) -> DataFrame:
-    """One ``(doc_id, entity, row_label, value, key)`` message per normalized entity row.
+    """One ``(doc_id, entity, row_label, value, key)`` message per normalized entity row of the documents."""
+    return messages_of_entities(normalized_entities(documents))
+
+
+def messages_of_entities(entities: DataFrame) -> DataFrame:
+    """The messages of documents already normalized.
 
     The three kinds are built from the per-document entity arrays in one
     pass, so the payloads are parsed once for all of them.
     """
-    entities = normalized_entities(documents).withColumnRenamed("playlist_id", "key")
+    entities = entities.withColumnRenamed("playlist_id", "key")
     messages = F.concat(
         F.transform("albums", _album_message),
         F.transform("artists", _artist_message),

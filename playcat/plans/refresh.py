@@ -26,8 +26,8 @@ from playcat.operators.dedup import keep_one
 from playcat.operators.numbering import number_within
 from playcat.plans.catalog import CATALOG_SQL_TEMPLATE
 from playcat.plans.landing import read_pending
-from playcat.plans.normalize import read_run, run_normalize
-from playcat.plans.publish import append_to_stored_topic, entity_messages, traced_messages
+from playcat.plans.normalize import parsed_once, read_run, write_run
+from playcat.plans.publish import append_to_stored_topic, messages_of_entities, traced_messages
 from playcat.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
 from playcat.session import utc_session
 from playcat.sources.csv import read_single_csv, write_single_csv
@@ -52,9 +52,10 @@ def run_hourly(documents: DataFrame, root: str, run_id: str, table: str) -> Data
     spark = documents.sparkSession
     utc_session(spark)
     root = root.rstrip("/")
-    run_normalize(documents, f"{root}/entities", run_id)
+    entities = parsed_once(documents)
+    write_run(entities, f"{root}/entities", run_id)
     topic = f"{root}/topic"
-    append_to_stored_topic(entity_messages(documents), topic)
+    append_to_stored_topic(messages_of_entities(entities), topic)
     catalog = catalog_of_published(spark.read.parquet(topic))
     staged = f"{root}/stage/run_id={run_id}"
     write_single_csv(catalog, staged, ["SOURCE", "INDEX"])
