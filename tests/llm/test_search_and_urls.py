@@ -39,6 +39,18 @@ def test_best_documents_match_a_score_of_all(spark, invented_docs, monkeypatch):
     assert search(docs.limit(0), queries).count() == search(docs, queries.limit(0)).count() == 0
 
 
+def test_queries_meet_all_shards_without_copies(spark, invented_docs, monkeypatch):
+    docs = spark.createDataFrame(invented_docs, "doc_id bigint, text string").repartition(3)
+    expected = {(r.query_id, r.rank): r.score for r in search(docs, docs, k=5).collect()}
+    monkeypatch.setattr(search_module, "SHARD_DOCUMENTS", 10)
+    monkeypatch.setattr(search_module, "SHARD_GROUPS", 3)
+    monkeypatch.setattr(search_module, "QUERY_TERMS", 200)
+    found = search(docs, docs, k=5)
+    # Only the best documents move; queries and indexes are read where they are stored.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.query_id, r.rank): r.score for r in found.collect()} == pytest.approx(expected)
+
+
 def test_rules_and_links(spark):
     rules = spark.createDataFrame(
         [("bad.org", "/", "block"), ("bad.org", "/ok/", "allow"), ("good.org", "/", "allow")], "host string, path string, verdict string"
